@@ -9,3 +9,11 @@ function; the jobs in :mod:`basketflow.plans` own the reads and writes.
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python workers receive the package's pandas functions by value, so executors
+# need no installed copy of basketflow (only pandas and pyarrow).
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

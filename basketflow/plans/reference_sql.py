@@ -242,3 +242,92 @@ SELECT a.run_id, min(a.model_id) AS model_id, count(*) AS rows_count, min(probab
   (SELECT min(scored_at) FROM d WHERE d.run_id = a.run_id) AS started_at
 FROM a GROUP BY a.run_id
 """
+
+
+def _features_sql(f_start: int, f_end: int, recency_to: str, stored_types: bool) -> str:
+    anchor = "C" if recency_to == "cutoff" else "M"
+    if stored_types:
+        avg30 = "CAST((2 * CAST(f3 * 100 AS HUGEINT) + f1) // (2 * f1) AS DECIMAL(18,0)) * CAST(0.01 AS DECIMAL(3,2))"
+        avg_life = "CAST((2 * CAST(f13 * 100 AS HUGEINT) + f12) // (2 * f12) AS DECIMAL(18,0)) * CAST(0.01 AS DECIMAL(3,2))"
+        gap = ("CASE WHEN coalesce(gap_n, 0) > 0 THEN CAST((2 * CAST(gap_sum AS HUGEINT) * 100 + gap_n) // (2 * gap_n) "
+               "AS DECIMAL(18,0)) * CAST(0.01 AS DECIMAL(3,2)) ELSE 0 END")
+        ratio = "CAST((2 * CAST(f2 AS HUGEINT) * 10000 + f1) // (2 * f1) AS DECIMAL(18,0)) * CAST(0.0001 AS DECIMAL(5,4))"
+        avg30, avg_life = f"CAST({avg30} AS DECIMAL(14,2))", f"CAST({avg_life} AS DECIMAL(14,2))"
+        gap, ratio = f"CAST({gap} AS DECIMAL(10,2))", f"CAST({ratio} AS DECIMAL(10,4))"
+    else:
+        avg30 = "CAST(f3 AS DOUBLE) / f1"
+        avg_life = "CAST(f13 AS DOUBLE) / f12"
+        gap = "CASE WHEN coalesce(gap_n, 0) > 0 THEN CAST(gap_sum AS DOUBLE) / gap_n ELSE 0.0 END"
+        ratio = "CAST(f2 AS DOUBLE) / f1"
+    return f"""
+WITH wh AS ({WAREHOUSE_FULL_LOAD_SQL}),
+b AS (SELECT M, M - INTERVAL {f_end} DAY AS C, M - INTERVAL {f_start} DAY AS WS,
+             M - INTERVAL {f_end} DAY - INTERVAL 7 DAY AS WK FROM (SELECT max(invoicedate) AS M FROM wh)),
+l AS (SELECT wh.*, invoicedate >= WS AS in_w, invoicedate >= WK AS in_week FROM wh, b WHERE invoicedate < C),
+o AS (SELECT customerid, invoiceno, sum(revenue) AS life_value, min(invoicedate) AS life_first,
+             sum(revenue) FILTER (WHERE in_w) AS w_value, min(invoicedate) FILTER (WHERE in_w) AS w_time,
+             max(invoicedate) FILTER (WHERE in_w) AS w_last, bool_or(in_week) AS has_week
+      FROM l GROUP BY customerid, invoiceno),
+c AS (SELECT customerid, count(w_value) AS f1, count(*) FILTER (WHERE has_week) AS f2, sum(w_value) AS f3,
+             stddev_samp(CAST(w_value AS DOUBLE)) AS f9, count(*) AS f12, sum(life_value) AS f13,
+             max(w_last) AS last_w, min(life_first) AS first_life
+      FROM o GROUP BY customerid HAVING count(w_value) > 0),
+ls AS (SELECT customerid, count(DISTINCT stockcode) FILTER (WHERE in_w) AS f5,
+              count(DISTINCT CAST(invoicedate AS DATE)) FILTER (WHERE in_w) AS f6,
+              count(DISTINCT CAST(invoicedate AS DATE)) FILTER (WHERE in_week) AS f7
+       FROM l GROUP BY customerid),
+g AS (SELECT customerid, sum(gap) AS gap_sum, count(gap) AS gap_n FROM (
+        SELECT customerid, date_part('day', w_time - lag(w_time) OVER (PARTITION BY customerid ORDER BY w_time)) AS gap
+        FROM o WHERE w_time IS NOT NULL) GROUP BY customerid)
+SELECT c.customerid, CAST(f1 AS INTEGER) AS orders_count_30, CAST(f2 AS INTEGER) AS orders_count_7,
+       CAST(f3 AS DECIMAL(14,2)) AS total_spent_30, {avg30} AS avg_order_30,
+       CAST(f5 AS INTEGER) AS unique_products_30, CAST(f6 AS INTEGER) AS active_days_30,
+       CAST(coalesce(f7, 0) AS INTEGER) AS active_days_7,
+       CAST(date_part('day', {anchor} - last_w) AS INTEGER) AS days_since_last_order,
+       CAST(coalesce(f9, 0) AS DECIMAL(14,2)) AS std_order_value, {gap} AS avg_days_between_orders,
+       CAST(date_part('day', C - first_life) AS INTEGER) AS customer_lifetime_days,
+       CAST(f12 AS INTEGER) AS total_orders_count, CAST(f13 AS DECIMAL(14,2)) AS total_spent_lifetime,
+       {avg_life} AS avg_order_lifetime, {ratio} AS order_frequency_ratio
+FROM c JOIN ls USING (customerid) LEFT JOIN g USING (customerid), b
+"""
+
+
+def _buyers_sql(lo: str, hi: str) -> str:
+    return f"""SELECT DISTINCT customerid FROM ({WAREHOUSE_FULL_LOAD_SQL}) w,
+      (SELECT max(invoicedate) AS M FROM ({WAREHOUSE_FULL_LOAD_SQL})) m
+      WHERE invoicedate >= {lo} AND invoicedate < {hi}"""
+
+
+def _labelled_sql(features: str, lo: str, hi: str) -> str:
+    return f"""
+SELECT f.*, CAST(CASE WHEN b.customerid IS NULL THEN 0 ELSE 1 END AS INTEGER) AS target
+FROM ({features}) f LEFT JOIN ({_buyers_sql(lo, hi)}) b ON b.customerid = f.customerid
+"""
+
+
+CUSTOMER_FEATURES_SNAPSHOT_SQL = _features_sql(60, 30, "cutoff", True)
+SCORING_FEATURES_SQL = _features_sql(60, 30, "max", False)
+TRAINING_SET_SQL = _labelled_sql(
+    _features_sql(120, 90, "max", False), "M - INTERVAL 90 DAY", "M - INTERVAL 60 DAY"
+)
+STORED_TRAINING_SET_SQL = _labelled_sql(
+    CUSTOMER_FEATURES_SNAPSHOT_SQL, "M - INTERVAL 30 DAY + INTERVAL 0 DAY", "M - INTERVAL 30 DAY + INTERVAL 30 DAY"
+)
+
+CLASS_BALANCE_SQL = f"""
+SELECT target, count(*) AS rows, count(*) / sum(count(*)) OVER () AS share
+FROM ({TRAINING_SET_SQL}) GROUP BY target
+"""
+
+FEATURE_PROFILE_SQL = f"""
+WITH t AS ({TRAINING_SET_SQL}),
+u AS (UNPIVOT (SELECT CAST(total_spent_30 AS DOUBLE) AS total_spent_30, CAST(avg_order_30 AS DOUBLE) AS avg_order_30,
+                      CAST(unique_products_30 AS DOUBLE) AS unique_products_30,
+                      CAST(days_since_last_order AS DOUBLE) AS days_since_last_order,
+                      CAST(customer_lifetime_days AS DOUBLE) AS customer_lifetime_days,
+                      CAST(total_orders_count AS DOUBLE) AS total_orders_count FROM t)
+      ON COLUMNS(*) INTO NAME feature_name VALUE v)
+SELECT feature_name, avg(v) AS mean_value, stddev_samp(v) AS std_value,
+       quantile_cont(v, 0.5) AS median_value, quantile_cont(v, 0.25) AS q25_value, quantile_cont(v, 0.75) AS q75_value
+FROM u GROUP BY feature_name
+"""
