@@ -95,7 +95,7 @@ def per_delivery_summary(lines: DataFrame) -> DataFrame:
     )
 
 
-def _cumulative(summary: DataFrame) -> DataFrame:
+def cumulative_boundaries(summary: DataFrame) -> DataFrame:
     # One row per delivery: a single-partition window over it is bounded by the delivery count.
     upto = Window.orderBy("extract_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = Window.orderBy("extract_id").rowsBetween(Window.unboundedPreceding, -1)
@@ -111,7 +111,7 @@ def _cumulative(summary: DataFrame) -> DataFrame:
 
 def delivery_boundaries(lines: DataFrame) -> DataFrame:
     """Cumulative high-water marks per delivery, materialised as a small broadcast lookup."""
-    return small_lookup(_cumulative(per_delivery_summary(lines)))
+    return small_lookup(cumulative_boundaries(per_delivery_summary(lines)))
 
 
 def snapshot_boundaries(lines: DataFrame) -> DataFrame:
