@@ -51,6 +51,7 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("warehouse_version", T.LongType()),
     T.StructField("warehouse_rows", T.LongType()),
     T.StructField("error_message", T.StringType()),
+    T.StructField("watermark_used", T.TimestampNTZType()),
 ])
 
 
@@ -178,10 +179,12 @@ def _append_ledger(spark: SparkSession, store: LoadStore, row: dict) -> None:
     spark.createDataFrame([row], LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(store.ledger)
 
 
-def _write_warehouse(lines: DataFrame, path: str, run_id: int) -> None:
+def _write_warehouse(lines: DataFrame, path: str, run_id: int | None) -> None:
+    """Write warehouse lines under ``load_run`` (``run_id``, or the lines' own column) and month."""
+    load_run = F.col("load_run") if run_id is None else F.lit(run_id)
     out = lines.select(
         *WAREHOUSE_COLUMNS,
-        F.lit(run_id).cast("bigint").alias("load_run"),
+        load_run.cast("bigint").alias("load_run"),
         F.date_format("invoicedate", "yyyy-MM").alias("invoice_month"),
     )
     (
@@ -257,7 +260,7 @@ def run_load(
                 **base, "status": "failed", "finished_at": _now(), "watermark_value": None,
                 "boundary_date": None, "historical_hash": None, "rows_in_stg": None,
                 "rows_loaded_to_dwh": None, "rows_skipped_in_dwh": None, "warehouse_version": None,
-                "warehouse_rows": None, "error_message": f"quality gate failed: {detail}",
+                "warehouse_rows": None, "error_message": f"quality gate failed: {detail}", "watermark_used": watermark,
             })
             result = RunResult(run_id, extract_id, "failed", 0, 0, 0,
                                state.warehouse_rows if state else 0, state.watermark if state else None)
@@ -300,6 +303,7 @@ def run_load(
             "watermark_value": new_watermark, "boundary_date": boundary, "historical_hash": new_hash,
             "rows_in_stg": rows_staged, "rows_loaded_to_dwh": inserted, "rows_skipped_in_dwh": rows_staged - inserted,
             "warehouse_version": version, "warehouse_rows": warehouse_rows, "error_message": None,
+            "watermark_used": watermark,
         })
         result = RunResult(run_id, extract_id, mode, rows_staged, inserted, rows_staged - inserted,
                            warehouse_rows, new_watermark)

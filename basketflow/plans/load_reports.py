@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketflow.plans import inputs
 from basketflow.plans.load import (
-    LoadStore, full_load, lines_missing_after_replay as missing_lines, replay_deliveries,
-    replayed_warehouse, touched_days_refresh,
+    LoadStore, full_load, lines_missing_after_replay as missing_lines, replayed_warehouse, touched_days_refresh,
 )
+from basketflow.plans.replay import replay_in_bulk
 from basketflow.session import new_work_dir
 
 REPLAY_JOB = "retail_lines_replay"
@@ -23,14 +23,14 @@ def warehouse_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_load_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery through the incremental load with restatement detection."""
     store = LoadStore(new_work_dir(spark, "replay"))
-    return replay_deliveries(spark, inputs.lines(spark, data_dir), store, REPLAY_JOB)
+    return replay_in_bulk(spark, inputs.lines(spark, data_dir), store, REPLAY_JOB)
 
 
 def lines_missing_after_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean lines a delivery-by-delivery load never holds, against loading everything at once."""
     store = LoadStore(new_work_dir(spark, "replay"))
     lines = inputs.lines(spark, data_dir)
-    replay_deliveries(spark, lines, store, REPLAY_JOB)
+    replay_in_bulk(spark, lines, store, REPLAY_JOB)
     return missing_lines(lines, replayed_warehouse(spark, store, REPLAY_JOB))
 
 
