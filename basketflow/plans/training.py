@@ -177,6 +177,14 @@ def _zero_if_null(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(0.0))
 
 
+def _report_row(label: str, precision: str, recall: str, f1: str) -> Column:
+    return F.struct(
+        F.lit(label).alias("label"), _zero_if_null(precision).alias("precision"),
+        _zero_if_null(recall).alias("recall"), _zero_if_null(f1).alias("f1"),
+        F.col("n").cast("bigint").alias("support"),
+    )
+
+
 def holdout_report(spark: SparkSession, trained: TrainedModel, threshold: float = DECISION_THRESHOLD) -> DataFrame:
     """Per class, macro and weighted averages and accuracy of the model on its holdout."""
     held = predict(trained.model, spark.read.parquet(trained.labelled_path).where("is_test"))
@@ -191,10 +199,9 @@ def holdout_report(spark: SparkSession, trained: TrainedModel, threshold: float
     ).crossJoin(conf.select(F.try_divide((F.col("tp") + F.col("tn")).cast("double"),
                                          (F.col("tp") + F.col("tn") + F.col("fp") + F.col("fn")).cast("double")).alias("acc")))
     extra = avgs.select(F.inline(F.array(
-        F.struct(F.lit("accuracy").alias("label"), _zero_if_null("acc").alias("precision"), _zero_if_null("acc").alias("recall"),
-                 _zero_if_null("acc").alias("f1"), F.col("n").cast("bigint").alias("support")),
-        F.struct(F.lit("macro avg"), _zero_if_null("mp"), _zero_if_null("mr"), _zero_if_null("mf"), F.col("n").cast("bigint")),
-        F.struct(F.lit("weighted avg"), _zero_if_null("wp"), _zero_if_null("wr"), _zero_if_null("wf"), F.col("n").cast("bigint")),
+        _report_row("accuracy", "acc", "acc", "acc"),
+        _report_row("macro avg", "mp", "mr", "mf"),
+        _report_row("weighted avg", "wp", "wr", "wf"),
     )))
     return per_class.unionByName(extra)
 
