@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from basketflow.operators import ledger, registry, scores
 from basketflow.operators.features import require_max_time
 from basketflow.plans import inputs
-from basketflow.sources import manifest
+from basketflow.plans.ingest import detect_file_changes
+from basketflow.session import new_work_dir
 
 
 def latest_load_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def registry_consistency_report(spark: SparkSession, data_dir: str) -> DataFrame
 
 def file_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed files classified as new, changed or unchanged; kept ones go to the manifest."""
-    return manifest.classify_landed_files(inputs.table(spark, data_dir, "landed_files"))
+    return detect_file_changes(inputs.table(spark, data_dir, "landed_files"), new_work_dir(spark, "manifest"))
 
 
 def score_history_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
