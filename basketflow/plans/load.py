@@ -25,7 +25,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from pyspark import StorageLevel
-from pyspark.sql import Observation
 
 from basketflow.functions.fingerprints import hex_slice_value, raw_row_digest
 from basketflow.functions.timecalc import ts_literal
@@ -279,10 +278,9 @@ def run_load(
             if watermark is not None:
                 current = current.where(F.col("invoice_month") >= watermark.strftime("%Y-%m"))
             fresh = new_lines.join(current.select("row_hash"), "row_hash", "left_anti")
-            counter = Observation(f"inserted_{run_id}")
-            fresh = fresh.observe(counter, F.count(F.lit(1)).alias("n"))
             _write_warehouse(fresh, store.warehouse(version), run_id)
-            inserted = counter.get["n"]
+            # Counted from the written partition (Parquet footers), not by re-running the plan.
+            inserted = spark.read.parquet(store.warehouse(version)).where(F.col("load_run") == run_id).count()
             success_runs = state.success_runs + (run_id,)
         warehouse_rows = inserted if full else state.warehouse_rows + inserted
         new_watermark = latest if latest is not None else watermark
