@@ -194,10 +194,16 @@ def _write_warehouse(lines: DataFrame, path: str, run_id: int | None) -> None:
 
 
 def _write_mart(mart: DataFrame, path: str, full: bool) -> None:
+    """Write mart rows into month partitions (a full refresh replaces the whole table).
+
+    A refresh passes complete months, so replacing their partitions changes
+    exactly the recomputed days.
+    """
+    out = mart.withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
     (
-        mart.repartition(1).write.mode("overwrite")
+        out.repartition("order_month").write.mode("overwrite")
         .option("partitionOverwriteMode", "static" if full else "dynamic")
-        .partitionBy("order_date").parquet(path)
+        .partitionBy("order_month").parquet(path)
     )
 
 
@@ -290,11 +296,10 @@ def run_load(
         if full:
             _write_mart(marts.daily_sales(warehouse), store.mart, full=True)
         elif inserted:
+            # Months of the lines this run inserted (bounded by the calendar) are recomputed.
             this_run = warehouse.where(F.col("load_run") == run_id)
-            days = marts.touched_days(this_run)
-            affected = warehouse.where(F.col("invoice_month") >= watermark.strftime("%Y-%m")) if watermark else warehouse
-            touched = affected.join(F.broadcast(days), F.to_date("invoicedate") == days["order_date"], "left_semi")
-            _write_mart(marts.daily_sales(touched), store.mart, full=False)
+            months = [r["invoice_month"] for r in this_run.select("invoice_month").distinct().collect()]
+            _write_mart(marts.daily_sales(warehouse.where(F.col("invoice_month").isin(months))), store.mart, full=False)
 
         _append_ledger(spark, store, {
             **base, "status": "success", "finished_at": _now(),
@@ -411,7 +416,10 @@ def touched_days_refresh(
     )
     touched = flagged.where(F.col("first_extract") == extract_id).select(F.to_date("invoicedate").alias("order_date"))
     days = [r["order_date"] for r in touched.distinct().collect() if r["order_date"] is not None]
-    refreshed = marts.refresh_touched_days(cleaning.warehouse_lines(after_lines), days)
+    after = cleaning.warehouse_lines(after_lines)
+    refreshed = marts.refresh_touched_days(after, days)
     if days:
-        _write_mart(refreshed, store.mart, full=False)
+        months = sorted({d.strftime("%Y-%m") for d in days})
+        in_months = F.date_format("invoicedate", "yyyy-MM").isin(months)
+        _write_mart(marts.daily_sales(after.where(in_months)), store.mart, full=False)
     return refreshed
