@@ -17,23 +17,29 @@ def raw_revenue() -> Column:
     return F.col("quantity") * F.col("unitprice")
 
 
-def business_rule() -> Column:
-    """True for lines the load keeps, judged on raw values before any cleaning.
+def business_filter() -> Column:
+    """Filter predicate of the lines the load keeps, judged on raw values before any cleaning.
 
     Cancellations are recognised by an upper-case ``C`` only, so ``c1`` and
-    `` C1`` are kept.  NULL invoice, quantity, price or customer drop the line.
+    `` C1`` are kept.  NULL invoice, quantity, price or customer make the
+    predicate NULL, which drops the line.  Kept as a plain conjunction so the
+    NULL tests, the prefix test and the range test push down into the scan.
     """
     inv = F.col("invoiceno")
-    return F.coalesce(
+    return (
         inv.isNotNull()
         & ~inv.startswith("C")
         & (F.col("quantity") > 0)
         & F.col("customerid").isNotNull()
-        & (raw_revenue() > 0),
-        F.lit(False),
+        & (raw_revenue() > 0)
     )
 
 
+def business_rule() -> Column:
+    """The business filter as a non-NULL flag (false where the filter is NULL)."""
+    return F.coalesce(business_filter(), F.lit(False))
+
+
 def rejection_reason() -> Column:
     """First business rule a raw line breaks, NULL for kept lines."""
     inv, qty = F.col("invoiceno"), F.col("quantity")
@@ -75,7 +81,7 @@ def cleaned_columns(separator: str = "|") -> list[Column]:
 
 def kept_lines(lines: DataFrame, watermark: dt.datetime | str | None = None) -> DataFrame:
     """Raw lines passing the business rule and, if given, at or after ``watermark``."""
-    cond = business_rule()
+    cond = business_filter()
     if watermark is not None:
         cond = cond & (F.col("invoicedate") >= ts_literal(watermark))
     return lines.where(cond)
@@ -94,13 +100,13 @@ def clean_kept_lines(
 def deduplicate_lines(clean: DataFrame, extra_aggs: tuple[Column, ...] = ()) -> DataFrame:
     """One row per ``row_hash``; the survivor carries the earliest ``invoicedate``.
 
-    Every other field is determined by the hash, so ``min`` is a deterministic
-    pick; ``dropDuplicates`` would keep an arbitrary copy.
+    Every other field is part of the fingerprint, so it is a grouping key:
+    the aggregate keeps only fixed-width buffers (a hash aggregate with
+    map-side combining) and the pick is deterministic, unlike ``dropDuplicates``.
     """
     fields = [c for c in SOURCE_COLUMNS if c != "invoicedate"] + ["revenue"]
-    return clean.groupBy("row_hash").agg(
+    return clean.groupBy("row_hash", *fields).agg(
         F.min("invoicedate").alias("invoicedate"),
-        *[F.min(c).alias(c) for c in fields],
         *extra_aggs,
     )
 
