@@ -97,18 +97,29 @@ def clean_kept_lines(
     return kept_lines(lines, watermark).select(*cleaned_columns(separator), *carry)
 
 
-def deduplicate_lines(clean: DataFrame, extra_aggs: tuple[Column, ...] = ()) -> DataFrame:
+def deduplicate_lines(
+    clean: DataFrame, extra_aggs: tuple[Column, ...] = (), hash_only: bool = False
+) -> DataFrame:
     """One row per ``row_hash``; the survivor carries the earliest ``invoicedate``.
 
     Every other field is part of the fingerprint, so it is a grouping key:
     the aggregate keeps only fixed-width buffers (a hash aggregate with
     map-side combining) and the pick is deterministic, unlike ``dropDuplicates``.
+    ``hash_only`` adds a second step for fingerprints that do not determine the
+    fields (the separator-free legacy hash), merging lines that share a hash.
     """
     fields = [c for c in SOURCE_COLUMNS if c != "invoicedate"] + ["revenue"]
-    return clean.groupBy("row_hash", *fields).agg(
+    lines = clean.groupBy("row_hash", *fields).agg(
         F.min("invoicedate").alias("invoicedate"),
         *extra_aggs,
     )
+    if hash_only:
+        extra = [c for c in lines.columns if c not in fields and c not in ("row_hash", "invoicedate")]
+        lines = lines.groupBy("row_hash").agg(
+            F.min("invoicedate").alias("invoicedate"),
+            *[F.min(c).alias(c) for c in fields + extra],
+        )
+    return lines
 
 
 def staging_clean(
@@ -120,7 +131,7 @@ def staging_clean(
     without one, a kept line with a NULL time stays, with an empty time field in
     its hash.  The result does not depend on row order or file layout.
     """
-    deduped = deduplicate_lines(clean_kept_lines(lines, watermark, separator))
+    deduped = deduplicate_lines(clean_kept_lines(lines, watermark, separator), hash_only=separator == "")
     return deduped.select(
         "invoiceno", "stockcode", "description", "quantity", "invoicedate",
         "unitprice", "customerid", "country", "revenue", "row_hash",
