@@ -26,6 +26,17 @@ def conform(df: DataFrame, schema) -> DataFrame:
     return df.select(*cols)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer splits.
+
+    A large input already has more splits than cores and is returned as is;
+    a small file with a couple of row groups would otherwise run the
+    CPU-heavy text cleaning on a couple of cores.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_retail_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw invoice lines of every delivery, conformed to the fixed raw schema."""
-    return conform(read_table(spark, data_dir, "retail_lines"), RETAIL_LINES_SCHEMA)
+    return spread(conform(read_table(spark, data_dir, "retail_lines"), RETAIL_LINES_SCHEMA))
