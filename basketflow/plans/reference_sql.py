@@ -331,3 +331,275 @@ SELECT feature_name, avg(v) AS mean_value, stddev_samp(v) AS std_value,
        quantile_cont(v, 0.5) AS median_value, quantile_cont(v, 0.25) AS q25_value, quantile_cont(v, 0.75) AS q75_value
 FROM u GROUP BY feature_name
 """
+
+
+def _staged_hashes(where: str = "TRUE") -> str:
+    return f"""SELECT DISTINCT {_hash('invoiceno', 'stockcode', 'description', 'country')} AS row_hash
+FROM ({_CLEAN_ROWS}) WHERE {where}"""
+
+
+WINDOW_DIGEST_BY_DAY_SQL = f"""
+WITH d AS (SELECT CAST(invoicedate AS DATE) AS day, {_RAW_DIGEST} AS h FROM retail_lines WHERE invoicedate IS NOT NULL)
+SELECT day, count(*) AS rows,
+       CAST(sum(CAST(('0x' || substr(h, 1, 15))::UBIGINT AS HUGEINT)) AS DECIMAL(38,0)) AS slice_a,
+       CAST(sum(CAST(('0x' || substr(h, 16, 15))::UBIGINT AS HUGEINT)) AS DECIMAL(38,0)) AS slice_b
+FROM d GROUP BY day
+"""
+
+LOAD_FUNNEL_SQL = f"""
+WITH w AS (SELECT max(invoicedate) - INTERVAL 30 DAY AS wm FROM retail_lines),
+s AS (SELECT count(*) AS staged FROM ({_staged_hashes("invoicedate >= (SELECT wm FROM w)")}))
+SELECT (SELECT wm FROM w) AS watermark, count(*) AS raw_rows,
+       count(*) FILTER (WHERE invoicedate >= (SELECT wm FROM w)) AS rows_after_watermark,
+       count(*) - count(*) FILTER (WHERE invoicedate >= (SELECT wm FROM w)) AS rows_cut,
+       count(*) FILTER (WHERE invoicedate IS NULL) AS null_date_rows,
+       (SELECT staged FROM s) AS rows_staged,
+       count(*) FILTER (WHERE invoicedate >= (SELECT wm FROM w)) - (SELECT staged FROM s) AS rows_skipped
+FROM retail_lines
+"""
+
+
+def _up(col: str) -> str:
+    return f"coalesce(upper(replace(trim({col}), 'ß', 'SS')), '')"
+
+
+RAW_QUALITY_REPORT_SQL = f"""
+WITH r AS (SELECT extract_id, invoiceno, stockcode, quantity, invoicedate, unitprice, customerid, country,
+                  quantity * unitprice AS revenue,
+                  {_hash(_up('invoiceno'), _up('stockcode'), _up('description'), _up('country'))} AS row_hash
+           FROM retail_lines),
+a AS (SELECT extract_id,
+  count(*) FILTER (WHERE invoiceno IS NULL) AS null_invoiceno,
+  count(*) FILTER (WHERE stockcode IS NULL) AS null_stockcode,
+  count(*) FILTER (WHERE quantity IS NULL) AS null_quantity,
+  count(*) FILTER (WHERE invoicedate IS NULL) AS null_invoicedate,
+  count(*) FILTER (WHERE unitprice IS NULL) AS null_unitprice,
+  count(*) FILTER (WHERE customerid IS NULL) AS null_customerid,
+  count(*) FILTER (WHERE country IS NULL) AS null_country,
+  count(*) FILTER (WHERE revenue IS NULL) AS null_revenue,
+  count(*) FILTER (WHERE row_hash IS NULL) AS null_row_hash,
+  count(*) FILTER (WHERE quantity <= 0) AS quantity_nonpositive,
+  count(*) FILTER (WHERE revenue <= 0) AS revenue_nonpositive,
+  count(*) FILTER (WHERE unitprice < 0) AS unitprice_negative
+  FROM r GROUP BY extract_id),
+d AS (SELECT extract_id, count(*) AS duplicate_row_hash FROM
+      (SELECT extract_id, row_hash FROM r GROUP BY extract_id, row_hash HAVING count(*) > 1) GROUP BY extract_id),
+wide AS (SELECT a.*, coalesce(d.duplicate_row_hash, 0) AS duplicate_row_hash FROM a LEFT JOIN d ON d.extract_id = a.extract_id)
+SELECT extract_id, "check", CAST(violations AS BIGINT) AS violations, violations = 0 AS passed
+FROM wide UNPIVOT (violations FOR "check" IN (
+  null_invoiceno, null_stockcode, null_quantity, null_invoicedate, null_unitprice, null_customerid,
+  null_country, null_revenue, null_row_hash, duplicate_row_hash, quantity_nonpositive,
+  revenue_nonpositive, unitprice_negative))
+"""
+
+EDITED_LINE_VERSIONS_SQL = f"""
+WITH k AS (SELECT {_clean('invoiceno')} AS invoiceno, {_clean('stockcode')} AS stockcode, customerid,
+                  date_trunc('minute', invoicedate) AS line_minute, quantity, unitprice, extract_id
+           FROM retail_lines WHERE {_KEPT})
+SELECT invoiceno, stockcode, customerid, line_minute,
+       count(DISTINCT CAST(quantity AS VARCHAR) || '|' || CAST(unitprice AS VARCHAR)) AS versions,
+       min(extract_id) AS first_extract, max(extract_id) AS last_extract
+FROM k GROUP BY invoiceno, stockcode, customerid, line_minute
+HAVING count(DISTINCT CAST(quantity AS VARCHAR) || '|' || CAST(unitprice AS VARCHAR)) > 1
+"""
+
+HASH_COLLISION_AUDIT_SQL = f"""
+WITH s AS ({STAGING_CLEAN_SQL})
+SELECT md5(concat_ws('', invoiceno, stockcode, description, CAST(quantity AS VARCHAR),
+                     coalesce(strftime(invoicedate, '%Y-%m-%d %H:%M'), ''), {_price('unitprice')},
+                     CAST(customerid AS VARCHAR), country)) AS joined_md5, count(*) AS lines
+FROM s GROUP BY 1 HAVING count(*) >= 2
+"""
+
+_WH_M = f"wh AS ({WAREHOUSE_FULL_LOAD_SQL}), m AS (SELECT max(invoicedate) AS M FROM wh)"
+
+LABEL_VARIANT_DIFF_SQL = f"""
+WITH {_WH_M},
+spine AS (SELECT DISTINCT customerid FROM wh, m WHERE invoicedate >= M - INTERVAL 120 DAY AND invoicedate < M - INTERVAL 90 DAY),
+a AS (SELECT DISTINCT customerid FROM wh, m WHERE invoicedate >= M - INTERVAL 90 DAY AND invoicedate < M - INTERVAL 60 DAY),
+b AS (SELECT DISTINCT customerid FROM wh, m WHERE invoicedate >= M - INTERVAL 30 DAY AND invoicedate < M)
+SELECT s.customerid, CAST(a.customerid IS NOT NULL AS INTEGER) AS target_from_max,
+       CAST(b.customerid IS NOT NULL AS INTEGER) AS target_from_cutoff
+FROM spine s LEFT JOIN a ON a.customerid = s.customerid LEFT JOIN b ON b.customerid = s.customerid
+WHERE (a.customerid IS NULL) <> (b.customerid IS NULL)
+"""
+
+BACKTEST_LABEL_RATES_BY_SHIFT_SQL = f"""
+WITH {_WH_M},
+s AS (SELECT unnest([0, 30, 60, 90, 120, 150, 180]) AS shift_days),
+f AS (SELECT s.shift_days, wh.customerid,
+             bool_or(invoicedate >= M - to_days(60 + s.shift_days) AND invoicedate < M - to_days(30 + s.shift_days)) AS in_f,
+             bool_or(invoicedate >= M - to_days(30 + s.shift_days) AND invoicedate < M - to_days(s.shift_days)) AS in_t
+      FROM wh, m, s GROUP BY s.shift_days, wh.customerid)
+SELECT CAST(s.shift_days AS INTEGER) AS shift_days,
+       count(f.customerid) FILTER (WHERE in_f) AS customers,
+       count(f.customerid) FILTER (WHERE in_f AND in_t) AS positives,
+       CASE WHEN count(f.customerid) FILTER (WHERE in_f) > 0
+            THEN (count(f.customerid) FILTER (WHERE in_f AND in_t)) / (count(f.customerid) FILTER (WHERE in_f)) END AS positive_rate
+FROM s LEFT JOIN f ON f.shift_days = s.shift_days GROUP BY s.shift_days
+"""
+
+SEGMENT_REPORT_SQL = f"""
+WITH a AS ({SEGMENT_ASSIGNMENT_SQL}),
+r AS (SELECT run_id, count(*) AS n FROM a GROUP BY run_id HAVING count(*) FILTER (WHERE prediction IS NULL) = 0)
+SELECT a.run_id, segment, count(*) AS customers,
+       CAST(round_even(100.0 * count(*) / min(r.n), 0) AS INTEGER) AS share_pct,
+       round_even(avg(probability), 2) AS mean_probability,
+       CAST(round_even(100.0 * count(*) FILTER (WHERE prediction = 0) / count(*), 0) AS INTEGER) AS pred_0_pct,
+       CAST(round_even(100.0 * count(*) FILTER (WHERE prediction = 1) / count(*), 0) AS INTEGER) AS pred_1_pct
+FROM a JOIN r ON r.run_id = a.run_id GROUP BY a.run_id, segment
+"""
+
+_RUN_TIMES = f"rt AS (SELECT run_id, min(scored_at) AS run_time FROM ({SCORE_HISTORY_DEDUP_SQL}) GROUP BY run_id)"
+
+CURRENT_SCORES_UPSERT_SQL = f"""
+WITH a AS ({SEGMENT_ASSIGNMENT_SQL}), {_RUN_TIMES},
+j AS (SELECT a.*, rt.run_time, row_number() OVER (PARTITION BY customerid ORDER BY rt.run_time DESC, a.run_id DESC) AS rk
+      FROM a JOIN rt ON rt.run_id = a.run_id)
+SELECT customerid, run_id, model_id, probability, prediction, segment, run_time FROM j WHERE rk = 1
+"""
+
+_FAMILY_RUNS = f"""fr AS (SELECT rt.run_id, mr.model_name,
+    lag(rt.run_id) OVER (PARTITION BY mr.model_name ORDER BY rt.run_time, rt.run_id) AS prev_run_id
+  FROM (SELECT run_id, min(model_id) AS model_id, min(scored_at) AS run_time FROM ({SCORE_HISTORY_DEDUP_SQL}) GROUP BY run_id) rt
+  JOIN model_registry mr ON mr.model_id = rt.model_id)"""
+
+SEGMENT_MIGRATION_SQL = f"""
+WITH a AS ({SEGMENT_ASSIGNMENT_SQL}), {_FAMILY_RUNS}
+SELECT fr.model_name, fr.run_id, fr.prev_run_id, p.segment AS from_segment, c.segment AS to_segment, count(*) AS customers
+FROM fr JOIN a c ON c.run_id = fr.run_id JOIN a p ON p.run_id = fr.prev_run_id AND p.customerid = c.customerid
+WHERE fr.prev_run_id IS NOT NULL
+GROUP BY fr.model_name, fr.run_id, fr.prev_run_id, p.segment, c.segment
+"""
+
+REGISTRY_CONSISTENCY_REPORT_SQL = """
+WITH b AS (SELECT model_id, count(*) AS n, count(DISTINCT feature_name) AS d,
+                  count(DISTINCT feature_name) FILTER (WHERE feature_name IN ('total_spent_30', 'avg_order_30',
+                    'unique_products_30', 'days_since_last_order', 'customer_lifetime_days', 'total_orders_count')) AS six
+           FROM feature_baselines GROUP BY model_id),
+p AS (SELECT model_path FROM model_registry WHERE model_path IS NOT NULL GROUP BY model_path HAVING count(*) > 1),
+f AS (SELECT r.model_id,
+        (r.threshold IS NULL OR r.threshold < 0 OR r.threshold > 1) AS threshold_invalid,
+        r.roc_auc IS NULL AS auc_missing,
+        coalesce(r.roc_auc >= 0.7, false) AND r.model_path IS NULL AS path_missing,
+        p.model_path IS NOT NULL AS path_shared,
+        b.model_id IS NULL AS baseline_missing,
+        b.model_id IS NOT NULL AND b.six < 6 AS baseline_incomplete,
+        coalesce(b.n > b.d, false) AS baseline_repeated
+      FROM model_registry r LEFT JOIN p ON p.model_path = r.model_path LEFT JOIN b ON b.model_id = r.model_id)
+SELECT * FROM f WHERE threshold_invalid OR auc_missing OR path_missing OR path_shared OR baseline_missing
+  OR baseline_incomplete OR baseline_repeated
+"""
+
+_OUTCOMES = f"""{_WH_M}, d AS ({SCORE_HISTORY_DEDUP_SQL}),
+rt AS (SELECT run_id, min(scored_at) AS T FROM d GROUP BY run_id),
+o AS (SELECT d.*, rt.T, CAST(EXISTS (SELECT 1 FROM wh WHERE wh.customerid = d.customerid
+          AND wh.invoicedate >= rt.T AND wh.invoicedate < rt.T + INTERVAL 30 DAY) AS INTEGER) AS outcome
+      FROM d JOIN rt ON rt.run_id = d.run_id, m WHERE rt.T + INTERVAL 30 DAY <= m.M)"""
+
+SCORE_BACKTEST_AUC_SQL = f"""
+WITH {_OUTCOMES},
+auc AS (SELECT a.run_id, avg(CASE WHEN a.probability > b.probability THEN 1.0
+                                  WHEN a.probability = b.probability THEN 0.5 ELSE 0.0 END) AS auc
+        FROM o a JOIN o b ON a.run_id = b.run_id AND a.outcome = 1 AND b.outcome = 0 GROUP BY a.run_id)
+SELECT o.run_id, min(model_id) AS model_id, count(*) AS customers, CAST(sum(outcome) AS BIGINT) AS positives,
+       min(auc.auc) AS auc
+FROM o LEFT JOIN auc ON auc.run_id = o.run_id GROUP BY o.run_id
+"""
+
+_CONFUSION = """count(*) FILTER (WHERE p AND outcome = 1) AS tp, count(*) FILTER (WHERE p AND outcome = 0) AS fp,
+       count(*) FILTER (WHERE NOT p AND outcome = 1) AS fn, count(*) FILTER (WHERE NOT p AND outcome = 0) AS tn"""
+
+SCORE_CLASSIFICATION_REPORT_SQL = f"""
+WITH {_OUTCOMES},
+c AS (SELECT run_id, {_CONFUSION} FROM (SELECT *, probability >= 0.5 AS p FROM o) GROUP BY run_id),
+r AS (SELECT run_id, '0' AS label, coalesce(tn / nullif(tn + fn, 0), 0.0) AS precision,
+             coalesce(tn / nullif(tn + fp, 0), 0.0) AS recall, tn + fp AS support FROM c
+      UNION ALL
+      SELECT run_id, '1', coalesce(tp / nullif(tp + fp, 0), 0.0), coalesce(tp / nullif(tp + fn, 0), 0.0), tp + fn FROM c)
+SELECT run_id, label, precision, recall,
+       coalesce(2 * precision * recall / nullif(precision + recall, 0), 0.0) AS f1, CAST(support AS BIGINT) AS support
+FROM r
+"""
+
+THRESHOLD_SWEEP_SQL = f"""
+WITH {_OUTCOMES},
+t AS (SELECT unnest([0.05, 0.1, 0.15, 0.2, 0.25, 0.3, 0.35, 0.4, 0.45, 0.5, 0.55, 0.6, 0.65, 0.7, 0.75, 0.8,
+                     0.85, 0.9, 0.95]::DOUBLE[]) AS threshold),
+c AS (SELECT run_id, threshold, {_CONFUSION}
+      FROM (SELECT o.*, t.threshold, o.probability >= t.threshold AS p FROM o, t) GROUP BY run_id, threshold)
+SELECT run_id, threshold, tp, fp, fn, tn, tp / nullif(tp + fp, 0) AS precision, tp / nullif(tp + fn, 0) AS recall FROM c
+"""
+
+SCORE_CALIBRATION_BY_DECILE_SQL = f"""
+WITH {_OUTCOMES}
+SELECT run_id, CAST(list_sum(list_transform([0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]::DOUBLE[],
+                                             lambda e: CAST(probability >= e AS INTEGER))) AS INTEGER) AS bin,
+       count(*) AS customers, avg(probability) AS mean_probability, avg(CAST(outcome AS DOUBLE)) AS observed_rate
+FROM o GROUP BY 1, 2
+"""
+
+SEGMENT_OUTCOME_RATES_SQL = f"""
+WITH {_OUTCOMES}
+SELECT run_id, CASE WHEN probability >= 0.7 THEN 'high' WHEN probability >= 0.4 THEN 'medium' ELSE 'low' END AS segment,
+       count(*) AS customers, count(*) FILTER (WHERE outcome = 1) AS buyers,
+       avg(CAST(outcome AS DOUBLE)) AS repeat_rate, avg(probability) AS mean_probability
+FROM o GROUP BY 1, 2
+"""
+
+MODEL_FAMILY_BACKTEST_SQL = f"""
+WITH b AS ({SCORE_BACKTEST_AUC_SQL})
+SELECT r.model_name, count(*) AS runs, count(b.auc) AS runs_with_auc, avg(b.auc) AS mean_auc, min(b.auc) AS min_auc,
+       max(b.auc) AS max_auc, avg(r.roc_auc) AS registered_auc_mean
+FROM b JOIN model_registry r ON r.model_id = b.model_id GROUP BY r.model_name
+"""
+
+
+def _pct(cur: str, prev: str) -> str:
+    expr = f"(({cur}) - ({prev})) / (({prev}) + 1e-9) * 100"
+    return f"CASE WHEN isnan({expr}) THEN NULL ELSE {expr} END"
+
+
+def _drift_flag(cols: list[str]) -> str:
+    return " OR ".join(f"coalesce(abs({c}) > 20, false)" for c in cols)
+
+
+_STAT_NAMES = ["mean", "std", "median", "q25", "q75"]
+
+SCORE_DISTRIBUTION_DRIFT_SQL = f"""
+WITH d AS ({SCORE_HISTORY_DEDUP_SQL}), {_FAMILY_RUNS},
+p AS (SELECT run_id, avg(probability) AS mean, stddev_samp(probability) AS std, quantile_cont(probability, 0.5) AS median,
+             quantile_cont(probability, 0.25) AS q25, quantile_cont(probability, 0.75) AS q75 FROM d GROUP BY run_id),
+x AS (SELECT fr.model_name, fr.run_id, fr.prev_run_id,
+             {", ".join(f"{_pct(f'c.{s}', f'q.{s}')} AS {s}_diff_pct" for s in _STAT_NAMES)}
+      FROM fr JOIN p c ON c.run_id = fr.run_id JOIN p q ON q.run_id = fr.prev_run_id)
+SELECT *, {_drift_flag([f"{s}_diff_pct" for s in _STAT_NAMES])} AS is_drift FROM x
+"""
+
+DRIFT_CHECK_SQL = f"""
+WITH s AS ({SCORING_FEATURES_SQL}),
+u AS (UNPIVOT (SELECT CAST(total_spent_30 AS DOUBLE) AS total_spent_30, CAST(avg_order_30 AS DOUBLE) AS avg_order_30,
+                      CAST(unique_products_30 AS DOUBLE) AS unique_products_30,
+                      CAST(days_since_last_order AS DOUBLE) AS days_since_last_order,
+                      CAST(customer_lifetime_days AS DOUBLE) AS customer_lifetime_days,
+                      CAST(total_orders_count AS DOUBLE) AS total_orders_count FROM s)
+      ON COLUMNS(*) INTO NAME feature_name VALUE v),
+c AS (SELECT feature_name, avg(v) AS mean, stddev_samp(v) AS std, quantile_cont(v, 0.5) AS median,
+             quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.75) AS q75 FROM u GROUP BY feature_name),
+b AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY model_id, feature_name
+                                                 ORDER BY created_at DESC, mean_value DESC) AS rk
+                     FROM feature_baselines) WHERE rk = 1),
+x AS (SELECT b.model_id, b.feature_name,
+             {_pct('c.mean', 'b.mean_value')} AS mean_diff_pct, {_pct('c.std', 'b.std_value')} AS std_diff_pct,
+             {_pct('c.median', 'b.median_value')} AS median_diff_pct, {_pct('c.q25', 'b.q25_value')} AS q25_diff_pct,
+             {_pct('c.q75', 'b.q75_value')} AS q75_diff_pct
+      FROM b JOIN c ON c.feature_name = b.feature_name)
+SELECT *, {_drift_flag([f"{s}_diff_pct" for s in _STAT_NAMES])} AS is_drift FROM x
+"""
+
+DRIFT_RUN_FLAGS_SQL = f"""
+SELECT model_id, count(*) AS features_checked,
+       coalesce(bool_or(abs(round_even(mean_diff_pct, 0)) > 20), false) AS drift_detected_mean,
+       coalesce(bool_or(abs(round_even(std_diff_pct, 0)) > 20), false) AS drift_detected_std
+FROM ({DRIFT_CHECK_SQL}) GROUP BY model_id
+"""
