@@ -386,15 +386,22 @@ def replayed_warehouse(spark: SparkSession, store: LoadStore, job_name: str) ->
     return read_warehouse(spark, store, state)
 
 
-def lines_missing_after_replay(lines: DataFrame, replayed: DataFrame) -> DataFrame:
-    """Clean lines of a load of everything that the delivery-by-delivery warehouse lacks."""
-    full = cleaning.deduplicate_lines(
+def lines_missing_after_replay(lines: DataFrame, replayed: DataFrame | None) -> DataFrame:
+    """Clean lines of a load of everything that the delivery-by-delivery warehouse lacks.
+
+    ``replayed`` is None when no replayed run succeeded (every line is missing).
+    Like the full load, a kept line without a time fails the job.
+    """
+    deduped = cleaning.deduplicate_lines(
         cleaning.clean_kept_lines(lines, carry=("extract_id",)),
         extra_aggs=(F.min("extract_id").alias("first_extract"),),
     )
-    return full.join(replayed.select("row_hash"), "row_hash", "left_anti").select(
-        "row_hash", "invoicedate", "customerid", "first_extract"
-    )
+    ts = F.col("invoicedate")
+    checked = F.when(ts.isNull(), F.raise_error(F.lit("quality gate: kept line with NULL invoicedate"))).otherwise(ts)
+    full = deduped.select("row_hash", checked.alias("invoicedate"), "customerid", "first_extract")
+    if replayed is not None:
+        full = full.join(replayed.select("row_hash"), "row_hash", "left_anti")
+    return full.select("row_hash", "invoicedate", "customerid", "first_extract")
 
 
 def touched_days_refresh(
