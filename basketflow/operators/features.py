@@ -247,33 +247,32 @@ def label_rates_by_shift(
 ) -> DataFrame:
     """Population and positive rate of the labelled set for each window shift.
 
-    Only the spine and the label are needed, so each shift is two distinct-customer
-    sets over one shared scan; the shifts are stacked with ``unionByName``.
+    Only the spine and the label are needed.  One scan tags each line with the
+    shifts whose feature or label window holds it (at most one tag per shift),
+    so the shifts share the scan and the per-customer aggregation.
     """
     m = require_max_time(warehouse, as_of)
     ts = F.col("invoicedate")
-    lines = warehouse.select("customerid", "invoicedate")
-    parts = []
+    tags = []
     for s in shifts:
         w = base.shifted(s)
         f_lo, f_hi = m - dt.timedelta(days=w.f_start), m - dt.timedelta(days=w.f_end)
         t_lo, t_hi = label_range(m, w, "max")
         in_f = (ts >= ts_literal(f_lo)) & (ts < ts_literal(f_hi))
         in_t = (ts >= ts_literal(t_lo)) & (ts < ts_literal(t_hi))
-        parts.append(
-            lines.where(in_f | in_t)
-            .groupBy("customerid")
-            .agg(F.max(in_f).alias("in_f"), F.max(in_t).alias("in_t"))
-            .where("in_f")
-            .agg(F.count(F.lit(1)).alias("customers"), F.count_if(F.col("in_t")).alias("positives"))
-            .select(F.lit(s).cast("int").alias("shift_days"), "customers", "positives")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        tags.append(F.struct(F.lit(s).alias("shift_days"), in_f.alias("in_f"), in_t.alias("in_t")))
+    tagged = warehouse.select("customerid", F.explode(F.array(*tags)).alias("t")).where(F.col("t.in_f") | F.col("t.in_t"))
+    per_customer = tagged.groupBy(F.col("t.shift_days").alias("shift_days"), "customerid").agg(
+        F.max(F.col("t.in_f")).alias("in_f"), F.max(F.col("t.in_t")).alias("in_t")
+    )
+    counts = per_customer.where("in_f").groupBy("shift_days").agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if(F.col("in_t")).alias("positives")
+    )
+    grid = warehouse.sparkSession.createDataFrame([(s,) for s in shifts], "shift_days int")
+    out = F.broadcast(grid).join(counts, "shift_days", "left")
     return out.select(
-        "shift_days",
-        F.col("customers").cast("bigint").alias("customers"),
-        F.col("positives").cast("bigint").alias("positives"),
+        F.col("shift_days").cast("int").alias("shift_days"),
+        F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"),
+        F.coalesce("positives", F.lit(0)).cast("bigint").alias("positives"),
         F.try_divide(F.col("positives").cast("double"), F.col("customers")).alias("positive_rate"),
     )
