@@ -22,7 +22,7 @@ import datetime as dt
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from pyspark import StorageLevel
 
@@ -361,8 +361,6 @@ def replay_deliveries(
 
 def replay_report(spark: SparkSession, store: LoadStore, job_name: str) -> DataFrame:
     """Per delivery: mode, staged, inserted and skipped rows, warehouse size and watermark after the run."""
-    from pyspark.sql import Window
-
     ledger = read_ledger(spark, store).where(F.col("job_name") == job_name)
     ok = F.col("status") == "success"
     # Failed runs keep the previous run's warehouse size and watermark.

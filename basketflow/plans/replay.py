@@ -30,9 +30,8 @@ from basketflow.operators import cleaning, marts
 from basketflow.operators.history import cumulative_boundaries, restatement_check
 from basketflow.params import HISTORY_PERIOD_DAYS
 from basketflow.plans.load import (
-    LEDGER_SCHEMA, LoadStore, _now, _window_hashes, _write_mart, _write_warehouse, read_ledger,
+    LEDGER_SCHEMA, LoadStore, _now, _window_hashes, _write_mart, _write_warehouse, read_ledger, replay_report,
 )
-from basketflow.schemas import WAREHOUSE_COLUMNS
 
 
 def _delivery_facts(lines: DataFrame, period_days: int) -> list[dict]:
@@ -79,7 +78,7 @@ def replay_in_bulk(
     """Outcome of loading every delivery in order, as the per-delivery job would; returns the report."""
     existing = read_ledger(spark, store)
     if existing is not None and not existing.where(F.col("job_name") == job_name).isEmpty():
-        return replay_report_from_ledger(spark, store, job_name)
+        return replay_report(spark, store, job_name)
 
     facts = _delivery_facts(lines, period_days)
     kept_path = f"{store.root}/kept_lines"
@@ -150,7 +149,7 @@ def replay_in_bulk(
         snapshot = lines.where(F.col("extract_id") <= last_success)
         last["historical_hash"] = _window_hashes(snapshot, None, last["boundary_date"], period_days)[1]
     spark.createDataFrame(ledger_rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(store.ledger)
-    return replay_report_from_ledger(spark, store, job_name)
+    return replay_report(spark, store, job_name)
 
 
 def _final_warehouse(kept: DataFrame, epoch: int, last: int, used: dict[int, dt.datetime], run_of: dict[int, int]) -> DataFrame:
@@ -186,9 +185,3 @@ def _map(values: dict, value_type: str = "timestamp_ntz") -> Column:
     if not pairs:
         pairs = [F.lit(-1).cast("bigint"), F.lit(None).cast(value_type)]
     return F.create_map(*pairs)
-
-
-def replay_report_from_ledger(spark: SparkSession, store: LoadStore, job_name: str) -> DataFrame:
-    from basketflow.plans.load import replay_report
-
-    return replay_report(spark, store, job_name)

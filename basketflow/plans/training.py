@@ -19,7 +19,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from basketflow.operators import features, profiles, scores
-from basketflow.operators.registry import passed_gate
 from basketflow.params import AUC_GATE, DECISION_THRESHOLD, TRAINING_WINDOWS, Windows
 from basketflow.schemas import MODEL_INPUTS
 
@@ -229,7 +228,3 @@ def shifted_window_comparison(
         passed = trained.roc_auc is not None and trained.roc_auc >= gate
         out.append((s, trained.train_rows + trained.test_rows, trained.positives, trained.roc_auc, passed))
     return spark.createDataFrame(out, "shift_days int, rows bigint, positives bigint, roc_auc double, passed boolean")
-
-
-def registered_passed(registry: DataFrame, gate: float = AUC_GATE) -> DataFrame:
-    return registry.where(passed_gate(gate))

@@ -6,7 +6,6 @@ import math
 import uuid
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from basketflow.operators import cleaning, marts
