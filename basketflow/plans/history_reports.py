@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from basketflow.operators import ledger, registry, scores
 from basketflow.operators.features import require_max_time
-from basketflow.plans import inputs
+from basketflow.plans import inputs, sinks
 from basketflow.plans.ingest import detect_file_changes
 from basketflow.session import new_work_dir
 
@@ -44,8 +44,8 @@ def file_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_history_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One score per run and customer, as a retry-safe sink would have written it."""
-    return inputs.scores(spark, data_dir)
+    """One score per run and customer, written over each run's partition of the score table."""
+    return sinks.overwrite_partitions(inputs.scores(spark, data_dir), new_work_dir(spark, "customer-scores"), ("run_id",))
 
 
 def _assigned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +68,18 @@ def scoring_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_scores_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's latest score."""
-    return scores.current_scores(_assigned(spark, data_dir), inputs.scores(spark, data_dir))
+    """Each customer's latest score, merged into the current-score table run by run in run-time order."""
+    assigned = _assigned(spark, data_dir)
+    times = scores.run_times(inputs.scores(spark, data_dir)).select("run_id", "run_time")
+    runs = [r["run_id"] for r in times.orderBy("run_time", "run_id").collect()]
+    rows = assigned.join(F.broadcast(times), "run_id").select(
+        "customerid", "run_id", "model_id", "probability", "prediction", "segment", "run_time"
+    )
+    root = new_work_dir(spark, "current-scores")
+    current = None
+    for k, run_id in enumerate(runs):
+        current = sinks.merge_by_key(current, rows.where(F.col("run_id") == run_id), "customerid", f"{root}/v{k}")
+    return current if current is not None else scores.current_scores(assigned, inputs.scores(spark, data_dir))
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:

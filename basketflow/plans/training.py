@@ -10,6 +10,7 @@ existing ones.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -22,6 +23,8 @@ from basketflow.operators import features, profiles, scores
 from basketflow.params import AUC_GATE, DECISION_THRESHOLD, TRAINING_WINDOWS, Windows
 from basketflow.schemas import MODEL_INPUTS
 
+LOG = logging.getLogger(__name__)
+
 SEED = 42
 HOLDOUT_FRACTION = 0.2
 TREES, DEPTH, STEP = 200, 3, 0.05
@@ -158,6 +161,10 @@ def train_repeat_model(
         F.lit(model_id).cast("bigint").alias("model_id"), "*", F.lit(now).cast("timestamp_ntz").alias("created_at")
     )
     baseline.coalesce(1).write.mode("append").parquet(f"{store}/feature_baselines")
+    balance = features.class_balance(data).select(F.lit(model_id).cast("bigint").alias("model_id"), "*")
+    balance.coalesce(1).write.mode("append").parquet(f"{store}/class_balance")
+    for row in balance.collect():
+        LOG.info("model %s class %s: %s rows (%.1f%%)", model_id, row["target"], row["rows"], 100 * row["share"])
     report = spark.createDataFrame(
         [(model_name, version, trained.roc_auc, passed, trained.train_rows, trained.test_rows, trained.positives)],
         "model_name string, model_version int, roc_auc double, passed boolean, train_rows bigint, "
