@@ -118,7 +118,13 @@ def replay_in_bulk(
             if w is not None:
                 scope = scope.where((F.col("invoice_month") >= w.strftime("%Y-%m")) & (ts >= ts_literal(_minute_floor(w))))
             at_w = F.lit(True) if w is None else ts >= ts_literal(w)
-            seen = (e <= F.lit(epoch)) | ((e > F.lit(epoch)) & (e < F.lit(n)) & (ts >= _wm_lookup(used)))
+            # Rows in scope lie at or after the watermark's minute, so an earlier run whose
+            # watermark is older than that minute staged them; only runs whose watermark
+            # falls in the same minute need the comparison.
+            floor = NO_WATERMARK if w is None else _minute_floor(w)
+            close = {k: v for k, v in used.items() if v >= floor}
+            reached = F.coalesce(ts >= _wm_lookup(close), F.lit(True)) if close else F.lit(True)
+            seen = (e <= F.lit(epoch)) | ((e > F.lit(epoch)) & (e < F.lit(n)) & reached)
             per_line = scope.groupBy("row_hash").agg(
                 F.bool_or(at_w).alias("staged"),
                 F.min(F.when(at_w, ts)).alias("surv"),
