@@ -87,11 +87,12 @@ def window_digest(lines: DataFrame, start: dt.datetime, end: dt.datetime) -> Dat
 
 
 def per_delivery_summary(lines: DataFrame) -> DataFrame:
-    """Per extract: raw rows, latest raw time and latest time of a line the load keeps."""
+    """Per extract: raw rows, latest raw time, latest time of a kept line, kept lines without a time."""
     return lines.groupBy("extract_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.max("invoicedate").alias("max_time"),
         F.max(F.when(business_rule(), F.col("invoicedate"))).alias("max_clean_time"),
+        F.count_if(business_rule() & F.col("invoicedate").isNull()).alias("kept_null"),
     )
 
 
@@ -100,7 +101,7 @@ def cumulative_boundaries(summary: DataFrame) -> DataFrame:
     upto = Window.orderBy("extract_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = Window.orderBy("extract_id").rowsBetween(Window.unboundedPreceding, -1)
     return summary.select(
-        "extract_id", "rows", "max_time", "max_clean_time",
+        "extract_id", "rows", "max_time", "max_clean_time", "kept_null",
         F.sum("rows").over(upto).alias("snapshot_rows"),
         F.max("max_time").over(upto).alias("boundary"),
         F.max("max_clean_time").over(upto).alias("clean_watermark"),
@@ -122,9 +123,15 @@ def snapshot_boundaries(lines: DataFrame) -> DataFrame:
     )
 
 
-def restatement_check(lines: DataFrame, period_days: int = HISTORY_PERIOD_DAYS) -> DataFrame:
-    """Per delivery after the first: does it add raw rows to the previous snapshot's history window?"""
-    bounds = delivery_boundaries(lines).where(F.col("earlier_extracts") > 0).select("extract_id", "prev_boundary")
+def restatement_check(
+    lines: DataFrame, period_days: int = HISTORY_PERIOD_DAYS, boundaries: DataFrame | None = None
+) -> DataFrame:
+    """Per delivery after the first: does it add raw rows to the previous snapshot's history window?
+
+    ``boundaries`` may pass the already computed :func:`delivery_boundaries` lookup.
+    """
+    boundaries = delivery_boundaries(lines) if boundaries is None else boundaries
+    bounds = boundaries.where(F.col("earlier_extracts") > 0).select("extract_id", "prev_boundary")
     ts, prev = F.col("invoicedate"), F.col("prev_boundary")
     in_window = (ts >= days_before(prev, period_days)) & (ts < prev)
     added = (

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from basketflow.functions.timecalc import ts_literal
 from basketflow.operators import cleaning, marts
-from basketflow.operators.history import cumulative_boundaries, restatement_check
+from basketflow.operators.history import delivery_boundaries, restatement_check
 from basketflow.params import HISTORY_PERIOD_DAYS
 from basketflow.plans.load import (
     LEDGER_SCHEMA, LoadStore, _now, _window_hashes, _write_mart, _write_warehouse, read_ledger, replay_report,
@@ -36,15 +36,9 @@ from basketflow.plans.load import (
 
 def _delivery_facts(lines: DataFrame, period_days: int) -> list[dict]:
     """One row per delivery: boundary, restatement flag and kept NULL-time lines (bounded)."""
-    per = lines.groupBy("extract_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.max("invoicedate").alias("max_time"),
-        F.max(F.when(cleaning.business_rule(), F.col("invoicedate"))).alias("max_clean_time"),
-        F.count_if(cleaning.business_rule() & F.col("invoicedate").isNull()).alias("kept_null"),
-    )
-    cum = cumulative_boundaries(per.drop("kept_null")).join(per.select("extract_id", "kept_null"), "extract_id")
-    rs = restatement_check(lines, period_days).select("extract_id", "window_rows_added")
-    rows = cum.join(rs, "extract_id", "left").orderBy("extract_id").collect()
+    bounds = delivery_boundaries(lines)
+    rs = restatement_check(lines, period_days, bounds).select("extract_id", "window_rows_added")
+    rows = bounds.join(rs, "extract_id", "left").orderBy("extract_id").collect()
     out, null_seen = [], False
     for r in rows:
         null_seen = null_seen or r["kept_null"] > 0
