@@ -193,17 +193,29 @@ def _write_warehouse(lines: DataFrame, path: str, run_id: int | None) -> None:
     )
 
 
-def _write_mart(mart: DataFrame, path: str, full: bool) -> None:
-    """Write mart rows into month partitions (a full refresh replaces the whole table).
+def _write_mart(mart: DataFrame, path: str, run_id: int) -> None:
+    """Add mart rows under ``mart_run=<run_id>``, by month; nothing older is removed.
 
-    A refresh passes complete months, so replacing their partitions changes
-    exactly the recomputed days.
+    A refresh writes complete months.  Rewriting happens only when a run with the
+    same id is retried, and then only to its own partitions.
     """
-    out = mart.withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
+    out = mart.withColumn("order_month", F.date_format("order_date", "yyyy-MM")).withColumn(
+        "mart_run", F.lit(run_id).cast("bigint")
+    )
     (
-        out.repartition("order_month").write.mode("overwrite")
-        .option("partitionOverwriteMode", "static" if full else "dynamic")
-        .partitionBy("order_month").parquet(path)
+        out.repartition("order_month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("mart_run", "order_month").parquet(path)
+    )
+
+
+def read_mart(spark: SparkSession, store: LoadStore, state: LoadState | None) -> DataFrame | None:
+    """The current mart: each month from the newest committed run since the last full load."""
+    if state is None:
+        return None
+    stored = spark.read.parquet(store.mart).where(F.col("mart_run").isin(list(state.success_runs)))
+    latest = stored.groupBy("order_month").agg(F.max("mart_run").alias("mart_run"))
+    return stored.join(F.broadcast(latest), ["order_month", "mart_run"]).select(
+        "order_date", "total_orders", "total_quantity", "total_revenue"
     )
 
 
@@ -294,12 +306,12 @@ def run_load(
 
         warehouse = read_warehouse(spark, store, new_state)
         if full:
-            _write_mart(marts.daily_sales(warehouse), store.mart, full=True)
+            _write_mart(marts.daily_sales(warehouse), store.mart, run_id)
         elif inserted:
             # Months of the lines this run inserted (bounded by the calendar) are recomputed.
             this_run = warehouse.where(F.col("load_run") == run_id)
             months = [r["invoice_month"] for r in this_run.select("invoice_month").distinct().collect()]
-            _write_mart(marts.daily_sales(warehouse.where(F.col("invoice_month").isin(months))), store.mart, full=False)
+            _write_mart(marts.daily_sales(warehouse.where(F.col("invoice_month").isin(months))), store.mart, run_id)
 
         _append_ledger(spark, store, {
             **base, "status": "success", "finished_at": _now(),
@@ -413,7 +425,7 @@ def touched_days_refresh(
     if extract_id is None:
         extract_id = lines.agg(F.max("extract_id").alias("n")).first()["n"]
     before = cleaning.warehouse_lines(lines.where(F.col("extract_id") < extract_id))
-    _write_mart(marts.daily_sales(before), store.mart, full=True)
+    _write_mart(marts.daily_sales(before), store.mart, extract_id - 1)
     after_lines = lines.where(F.col("extract_id") <= extract_id)
     flagged = cleaning.deduplicate_lines(
         cleaning.clean_kept_lines(after_lines, carry=("extract_id",)),
@@ -426,5 +438,5 @@ def touched_days_refresh(
     if days:
         months = sorted({d.strftime("%Y-%m") for d in days})
         in_months = F.date_format("invoicedate", "yyyy-MM").isin(months)
-        _write_mart(marts.daily_sales(after.where(in_months)), store.mart, full=False)
+        _write_mart(marts.daily_sales(after.where(in_months)), store.mart, extract_id)
     return refreshed

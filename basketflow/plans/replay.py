@@ -22,6 +22,7 @@ interrupted replay simply runs again.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -75,10 +76,10 @@ def replay_in_bulk(
         return replay_report(spark, store, job_name)
 
     facts = _delivery_facts(lines, period_days)
-    kept_path = f"{store.root}/kept_lines"
+    kept_path = f"{store.root}/kept_lines-{uuid.uuid4().hex[:12]}"
     kept = cleaning.clean_kept_lines(lines, carry=("extract_id",)).where(F.col("invoicedate").isNotNull())
     (kept.withColumn("invoice_month", F.date_format("invoicedate", "yyyy-MM"))
-     .repartition("invoice_month").write.mode("overwrite").partitionBy("invoice_month").parquet(kept_path))
+     .repartition("invoice_month").write.mode("errorifexists").partitionBy("invoice_month").parquet(kept_path))
     kept = spark.read.parquet(kept_path)
     ts, e = F.col("invoicedate"), F.col("extract_id")
 
@@ -141,10 +142,12 @@ def replay_in_bulk(
                             "warehouse_rows": wh_rows, "watermark_used": wm_used})
 
     if last_success is not None:
-        final = _final_warehouse(kept, epoch, last_success, used, {r["extract_id"]: r["run_id"] for r in ledger_rows})
+        run_of = {r["extract_id"]: r["run_id"] for r in ledger_rows}
+        epoch_run = run_of[epoch]
+        final = _final_warehouse(kept, epoch, last_success, used, run_of)
         _write_warehouse(final, store.warehouse(epoch), run_id=None)
         warehouse = spark.read.parquet(store.warehouse(epoch))
-        _write_mart(marts.daily_sales(warehouse), store.mart, full=True)
+        _write_mart(marts.daily_sales(warehouse), store.mart, epoch_run)
         last = next(r for r in reversed(ledger_rows) if r["status"] == "success")
         snapshot = lines.where(F.col("extract_id") <= last_success)
         last["historical_hash"] = _window_hashes(snapshot, None, last["boundary_date"], period_days)[1]

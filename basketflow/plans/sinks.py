@@ -12,11 +12,16 @@ def _read_back(df: DataFrame, path: str) -> DataFrame:
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Replace the whole table at ``path`` with ``df`` and return the stored rows."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    """Publish ``df`` as a new version of a table at the fresh folder ``path``; return the stored rows.
+
+    A full refresh never deletes the previous version: the writer refuses an
+    existing folder, and readers are pointed at the new one.
+    """
     if partition_by:
         df = df.repartition(*partition_by)
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return _read_back(df, path)
 
@@ -35,5 +40,5 @@ def merge_by_key(current: DataFrame | None, updates: DataFrame, key: str, path:
     read) and returned from storage, which also cuts the lineage between merges.
     """
     merged = updates if current is None else current.join(updates.select(key), key, "left_anti").unionByName(updates)
-    merged.write.mode("overwrite").parquet(path)
+    merged.write.mode("errorifexists").parquet(path)
     return _read_back(merged, path)

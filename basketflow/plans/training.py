@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -94,8 +95,8 @@ class TrainedModel:
 
 def fit_and_evaluate(spark: SparkSession, labelled: DataFrame, work_dir: str, windows: Windows) -> TrainedModel:
     """Materialise the labelled set, fit on the training part, score the holdout by exact-rank AUC."""
-    path = f"{work_dir}/labelled"
-    model_inputs(labelled).withColumn("is_test", holdout_flag()).write.mode("overwrite").parquet(path)
+    path = f"{work_dir}/labelled-{uuid.uuid4().hex[:12]}"
+    model_inputs(labelled).withColumn("is_test", holdout_flag()).write.mode("errorifexists").parquet(path)
     data = spark.read.parquet(path)
     counts = data.agg(
         F.count_if(~F.col("is_test")).alias("train"), F.count_if(F.col("is_test")).alias("test"),
@@ -145,7 +146,7 @@ def train_repeat_model(
     passed = trained.roc_auc is not None and trained.roc_auc >= gate
     path = f"{store}/models/{model_name}/v{version}" if passed else None
     if passed:
-        trained.model.write().overwrite().save(path)
+        trained.model.write().save(path)
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     entry = {
         "model_id": model_id, "model_name": model_name, "model_path": path, "model_version": version,

@@ -8,7 +8,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from basketflow.plans.load import LoadStore, load_state, read_warehouse, replay_deliveries, run_load
+from basketflow.plans.load import LoadStore, load_state, read_mart, read_warehouse, replay_deliveries, run_load
 from basketflow.plans.replay import replay_in_bulk
 from basketflow.session import checkpoint_root
 from basketflow.sources.tables import read_retail_lines
@@ -59,7 +59,7 @@ def test_second_load(spark, name):
         mode, staged, inserted, skipped, total)
     state, _ = load_state(spark, store, "retail_lines_load")
     assert read_warehouse(spark, store, state).count() == total
-    mart_revenue = spark.read.parquet(store.mart).agg(F.sum("total_revenue")).first()[0]
+    mart_revenue = read_mart(spark, store, state).agg(F.sum("total_revenue")).first()[0]
     wh_revenue = read_warehouse(spark, store, state).agg(F.sum("revenue")).first()[0]
     assert mart_revenue == wh_revenue
 
@@ -85,6 +85,8 @@ def test_bulk_replay_equals_per_delivery_runs(spark, sf_small):
     assert {r["mode"] for r in seq} == {"full", "incremental"}
     s_state, _ = load_state(spark, seq_store, "j")
     b_state, _ = load_state(spark, bulk_store, "j")
+    s_mart = sorted(map(tuple, read_mart(spark, seq_store, s_state).collect()))
+    assert s_mart == sorted(map(tuple, read_mart(spark, bulk_store, b_state).collect()))
     cols = ["row_hash", "invoicedate", "revenue"]
     s_rows = sorted(map(tuple, read_warehouse(spark, seq_store, s_state).select(cols).collect()))
     b_rows = sorted(map(tuple, read_warehouse(spark, bulk_store, b_state).select(cols).collect()))

@@ -77,8 +77,11 @@ def test_touched_day_refresh_law(spark, sf_small):
     after = {r["order_date"]: tuple(r) for r in marts.daily_sales(cleaning.warehouse_lines(lines.where(F.col("extract_id") <= n))).collect()}
     assert touched
     assert {**before, **touched} == after
+    marts_by_run = spark.read.parquet(store.mart)
+    latest = marts_by_run.groupBy("order_month").agg(F.max("mart_run").alias("mart_run"))
+    current = marts_by_run.join(latest, ["order_month", "mart_run"])
     stored = {r["order_date"]: (r["order_date"], r["total_orders"], r["total_quantity"], r["total_revenue"])
-              for r in spark.read.parquet(store.mart).collect()}
+              for r in current.collect()}
     assert stored == after
 
 
