@@ -28,8 +28,7 @@ def load_run_summary(runs: DataFrame) -> DataFrame:
     ok = status == "success"
     duration = F.when(
         F.col("started_at").isNotNull() & F.col("finished_at").isNotNull(),
-        (F.unix_micros(F.col("finished_at").cast("timestamp")) - F.unix_micros(F.col("started_at").cast("timestamp")))
-        / F.lit(1_000_000.0),
+        F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col("finished_at")) / F.lit(1_000_000.0),
     )
     return runs.groupBy("job_name").agg(
         F.count(F.lit(1)).alias("runs"),

@@ -20,6 +20,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
+from basketflow.functions.timecalc import ts_literal
 from basketflow.operators import features, profiles, scores
 from basketflow.params import AUC_GATE, DECISION_THRESHOLD, TRAINING_WINDOWS, Windows
 from basketflow.schemas import MODEL_INPUTS
@@ -159,7 +160,7 @@ def train_repeat_model(
     spark.createDataFrame([entry], REGISTRY_SCHEMA).coalesce(1).write.mode("append").parquet(registry_path)
     data = spark.read.parquet(trained.labelled_path)
     baseline = profiles.feature_profile(data, MODEL_INPUTS).select(
-        F.lit(model_id).cast("bigint").alias("model_id"), "*", F.lit(now).cast("timestamp_ntz").alias("created_at")
+        F.lit(model_id).cast("bigint").alias("model_id"), "*", ts_literal(now).alias("created_at")
     )
     baseline.coalesce(1).write.mode("append").parquet(f"{store}/feature_baselines")
     balance = features.class_balance(data).select(F.lit(model_id).cast("bigint").alias("model_id"), "*")
