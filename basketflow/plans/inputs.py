@@ -44,7 +44,7 @@ def warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     key = (spark.sparkContext.applicationId, _identity(spark, table_path(data_dir, "retail_lines")))
     if key not in _LOADED:
         store = LoadStore(new_work_dir(spark, "warehouse"))
-        full_load(spark, lines(spark, data_dir), store, job_name="report_warehouse")
+        full_load(spark, lines(spark, data_dir), store, job_name="retail_lines_full_load")
         _LOADED[key] = store.warehouse(1)
     return spark.read.parquet(_LOADED[key]).select(*WAREHOUSE_COLUMNS)
 
