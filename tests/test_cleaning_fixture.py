@@ -11,6 +11,7 @@ from basketflow.operators import cleaning, history, marts, quality
 from tests.helpers import raw_lines, ts
 
 NBSP = " "
+# Invoice lines made up for the test: one per cleaning, filter and rounding rule.
 ROWS = [
     ("1001", "a1", "red  mug", 2, "2011-01-10 09:30:05", 2.5, 17, "uk"),
     ("1001", "A1", "RED MUG", 2, "2011-01-10 09:30:45", 2.5, 17, "UK"),

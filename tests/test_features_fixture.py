@@ -12,6 +12,7 @@ from tests.helpers import ts
 
 W = Windows(60, 30, 30, 0)
 M = ts("2011-12-31 12:00:00")
+# Warehouse lines made up for the test, placed on the window edges.
 LINES = [
     (1, "100", "A", "2011-09-01 18:00:00", "20.00"),
     (1, "101", "A", "2011-11-01 12:00:00", "10.00"),

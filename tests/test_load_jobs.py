@@ -14,6 +14,7 @@ from basketflow.session import checkpoint_root
 from basketflow.sources.tables import read_retail_lines
 from tests.helpers import raw_lines
 
+# A four-line snapshot made up for the test; scenarios edit copies of it.
 BASE = [
     ("1", "A", "MUG", 1, "2011-01-01 12:00:00", 2.0, 7, "UK"),
     ("2", "A", "MUG", 1, "2011-03-10 12:00:00", 2.0, 7, "UK"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from basketflow.operators import profiles, registry, scores
 
+# Scores and outcomes made up for the test.
 PROBS = [0.1, 0.39, 0.4, 0.5, 0.69, 0.7, 0.9]
 TARGETS = [0, 0, 1, 0, 1, 1, 1]
 
