@@ -146,6 +146,11 @@ def score_distribution_drift(scores: DataFrame, registry: DataFrame, threshold:
     return out.withColumn("is_drift", any_over([F.col(f"{s}_diff_pct") for s in STATS], threshold))
 
 
+# Activity days are grouped into blocks of this many days; a 30-day horizon
+# starting anywhere touches at most two consecutive blocks.
+ACTIVITY_BLOCK_DAYS = 32
+
+
 def activity_days(warehouse: DataFrame) -> DataFrame:
     """Per (customer, day) with lines: earliest and latest line time.
 
@@ -156,28 +161,52 @@ def activity_days(warehouse: DataFrame) -> DataFrame:
     )
 
 
+def activity_blocks(warehouse: DataFrame, block_days: int = ACTIVITY_BLOCK_DAYS) -> DataFrame:
+    """Per (customer, block of days): the block's activity days with their first and last line time.
+
+    Each array holds at most ``block_days`` entries, so one customer's history is
+    spread over many small rows.
+    """
+    days = activity_days(warehouse).withColumn(
+        "block", F.floor(F.datediff("day", F.lit("1970-01-01")) / F.lit(block_days)).cast("bigint")
+    )
+    return days.groupBy("customerid", "block").agg(
+        F.collect_list(F.struct("day", "first_ts", "last_ts")).alias("days")
+    )
+
+
 def realised_outcomes(
     scores: DataFrame, warehouse: DataFrame, max_time: dt.datetime, horizon_days: int = OUTCOME_HORIZON_DAYS
 ) -> DataFrame:
     """Scores of runs whose horizon has passed, with ``outcome``: bought in ``[T, T + horizon)``.
 
-    ``T`` is the run time.  Each score looks at most ``horizon + 1`` activity days
-    of its customer through an equi-join on (customer, day), so a customer with a
-    huge history never meets all its lines in one task.
+    ``T`` is the run time.  Each score probes the (customer, block) rows of the
+    at most two day blocks its horizon touches through an equi-join, and tests
+    the block's days in the JVM, so a customer with a huge history never meets
+    all its lines in one task and the score history is expanded at most twice.
     """
+    if horizon_days >= ACTIVITY_BLOCK_DAYS:
+        raise ValueError("horizon must be shorter than an activity block")
     times = small_lookup(run_times(scores).select("run_id", "run_time"))
     scored = scores.join(times, "run_id").where(days_after(F.col("run_time"), horizon_days) <= ts_literal(max_time))
-    start, end = F.col("run_time"), days_after(F.col("run_time"), horizon_days)
+    start_day = F.datediff(F.to_date("run_time"), F.lit("1970-01-01"))
+    first_block = F.floor(start_day / F.lit(ACTIVITY_BLOCK_DAYS)).cast("bigint")
     probes = scored.select(
         "run_id", "customerid", "run_time",
-        F.explode(F.sequence(F.lit(0), F.lit(horizon_days))).alias("k"),
-    ).withColumn("day", F.date_add(F.to_date("run_time"), F.col("k")))
+        F.explode(F.array(first_block, first_block + 1)).alias("block"),
+    )
+    start = F.col("run_time")
+    end = days_after(F.col("run_time"), horizon_days)
+
+    def hit(d: Column) -> Column:
+        inside_first = (d["day"] > F.to_date(start)) | (d["last_ts"] >= start)
+        inside_last = (d["day"] < F.to_date(end)) | (d["first_ts"] < end)
+        in_range = (d["day"] >= F.to_date(start)) & (d["day"] <= F.to_date(end))
+        return in_range & inside_first & inside_last
+
     hits = (
-        probes.join(activity_days(warehouse), ["customerid", "day"])
-        .where(
-            ((F.col("day") > F.to_date(start)) | (F.col("last_ts") >= start))
-            & ((F.col("day") < F.to_date(end)) | (F.col("first_ts") < end))
-        )
+        probes.join(activity_blocks(warehouse), ["customerid", "block"])
+        .where(F.exists("days", hit))
         .groupBy("run_id", "customerid").agg(F.lit(1).alias("_hit"))
     )
     return scored.join(hits, ["run_id", "customerid"], "left").withColumn(
