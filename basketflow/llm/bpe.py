@@ -33,8 +33,8 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A run of words without white space inside, split off as the pattern above would: far fewer matches.
 RUN_PATTERN = f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 #: Runs kept per worker (some 200 bytes each) and characters handled between two looks at the cache.
-CACHED_RUNS = 800_000
-CHUNK_CHARS = 2_000_000
+CACHED_RUNS = 500_000
+CHUNK_CHARS = 1_000_000
 NEVER = 1 << 60
 
 

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
+from basketflow.llm.samples import labelled_sample
 from basketflow.llm.subwords import Features, SubwordModel, letter_table, train
 
 UNDETERMINED = "und"
@@ -18,24 +19,19 @@ MAX_DOCUMENTS = 3000
 
 
 def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", max_documents: int = MAX_DOCUMENTS) -> SubwordModel:
-    """Learn languages from at most ``max_documents`` rows of ``labelled``.
+    """Learn languages from at most ``max_documents`` texts of ``labelled``.
 
-    The rows with the smallest text hashes are taken, so the choice doesn't depend on row order or
-    partitions. Rows with a null text or language don't count. Texts score below the threshold if
+    Equal texts count once. Rows with a null text or language don't count. Texts score below the threshold if
     they are less likely to be in their language than all but a thousandth of the texts set aside
     for calibration, and less likely than not.
     """
-    rows = _bounded(labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("label")), max_documents)
-    model = train([r[0] for r in rows], [r[1] for r in rows], Features(letters_only=True), epochs=3)
+    rows = labelled_sample(labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("label")), ["label"], max_documents)
+    model = train([r["text"] for r in rows], [r["label"] for r in rows], Features(letters_only=True), epochs=3)
     truth = model.extra.pop("held_truth", np.ones(1))
     model.threshold = float(min(0.5, np.quantile(truth, REJECTED_SHARE)))
     return model
 
 
-def _bounded(rows: DataFrame, limit: int) -> list:
-    return rows.dropna().orderBy(F.xxhash64("text"), "text", "label").limit(limit).collect()
-
-
 def identify_language(text: Column, model: SubwordModel) -> Column:
     """Struct of ``lang``, its calibrated probability ``score`` and ``accepted``.
 

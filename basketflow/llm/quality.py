@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
+from basketflow.llm.samples import labelled_sample
 from basketflow.llm.subwords import Features, SubwordModel, train
 
 #: Labelled documents that a model learns from at most.
@@ -17,14 +18,14 @@ KEEP_SCORE = 0.3
 
 
 def train_quality_model(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", max_documents: int = MAX_DOCUMENTS) -> SubwordModel:
-    """Learn quality (label 1 good, 0 poor) from at most ``max_documents`` rows of ``labelled``.
+    """Learn quality (label 1 good, 0 poor) from at most ``max_documents`` texts of ``labelled``.
 
-    The rows with the smallest text hashes are taken, whatever their order. Null texts count as
+    Equal texts count once. Null texts count as
     empty; rows with a null label don't count.
     """
     rows = labelled.where(F.col(label_col).isNotNull()).select(F.coalesce(text_col, F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label"))
-    rows = rows.orderBy(F.xxhash64("text"), "text", "label").limit(max_documents).collect()
-    return train([r[0] for r in rows], [str(r[1]) for r in rows], Features(letters_only=False, word_pairs=True), rate=0.1)
+    rows = labelled_sample(rows, ["label"], max_documents)
+    return train([r["text"] for r in rows], [str(r["label"]) for r in rows], Features(letters_only=False, word_pairs=True), rate=0.1)
 
 
 def quality_score(text: Column, model: SubwordModel) -> Column:

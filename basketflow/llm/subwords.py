@@ -121,7 +121,7 @@ def train(texts: list[str], labels: list[str], features: Features, dim: int = 16
     bags = []
     for text in texts:
         rows, counts = np.unique(features.of(text), return_counts=True)
-        bags.append((rows, (counts / (counts.sum() + PRIOR)).astype(np.float32)))
+        bags.append((rows.astype(np.int32), (counts / (counts.sum() + PRIOR)).astype(np.float32)))
     order = rng.permutation(len(texts))
     held = order[::calibration] if len(order) >= 10 * calibration else order[:0]
     learn = np.setdiff1d(order, held)

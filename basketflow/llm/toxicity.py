@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
+from basketflow.llm.samples import labelled_sample
 from basketflow.llm.subwords import Features
 
 WORDS = Features(letters_only=True, sizes=())
@@ -94,17 +95,17 @@ def related_words(bags: list[np.ndarray], labels: np.ndarray, limit: int = MAX_W
 
 
 def train_chain(labelled: DataFrame, categories: list[str], text_col: str = "text", max_documents: int = MAX_DOCUMENTS) -> ToxicityChain:
-    """Learn the 0/1 columns ``categories``, in this order, from at most ``max_documents`` rows.
+    """Learn the 0/1 columns ``categories``, in this order, from at most ``max_documents`` texts.
 
-    The rows with the smallest text hashes are taken, whatever their order. Null texts count as
-    empty, and rows with a null category don't count.
+    Equal texts with equal categories count once. Null texts count as empty, and rows with a null category don't count.
     """
-    rows = labelled.select(F.coalesce(text_col, F.lit("")).alias("text"), *[F.col(c).cast("int").alias(f"label_{i}") for i, c in enumerate(categories)]).dropna()
-    rows = rows.orderBy(F.xxhash64("text"), *rows.columns).limit(max_documents).collect()
+    rows = labelled.select(F.coalesce(text_col, F.lit("")).alias("text"), *[F.col(c).cast("int").alias(f"label_{i}") for i, c in enumerate(categories)])
+    names = [f"label_{i}" for i in range(len(categories))]
+    rows = labelled_sample(rows, names, max_documents)
     if not rows:
         raise ValueError("no labelled text to learn from")
-    labels = np.array([r[1:] for r in rows], np.float32)
-    bags = [np.unique(WORDS.hashes(r[0])) for r in rows]
+    labels = np.array([[r[n] for n in names] for r in rows], np.float32)
+    bags = [np.unique(WORDS.hashes(r["text"])) for r in rows]
     chain = ToxicityChain(categories, related_words(bags, labels), [])
     x = np.array([np.isin(chain.words, bag) for bag in bags], np.float32).reshape(len(bags), -1)
     # Equal texts have equal hashes and share a fold, so no copy of a text judges it.
