@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 from basketflow.functions.text import trim_spaces
+from basketflow.functions.timecalc import time_text
 
 
 def _c(col: Column | str) -> Column:
@@ -25,7 +26,7 @@ def _text_or_empty(col: Column) -> Column:
 def line_text(
     invoiceno: Column, stockcode: Column, description: Column, quantity: Column,
     invoicedate: Column, unitprice: Column, customerid: Column, country: Column,
-    separator: str = "|", time_format: str = "yyyy-MM-dd HH:mm",
+    separator: str = "|", time_chars: int = 16,
 ) -> Column:
     """The eight line fields joined by ``separator``; NULL fields become ''."""
     parts = [
@@ -33,7 +34,7 @@ def line_text(
         _text_or_empty(stockcode),
         _text_or_empty(description),
         _text_or_empty(quantity),
-        F.coalesce(F.date_format(invoicedate, time_format), F.lit("")),
+        F.coalesce(time_text(invoicedate, time_chars), F.lit("")),
         F.coalesce(price_text(unitprice), F.lit("")),
         _text_or_empty(customerid),
         _text_or_empty(country),
@@ -62,7 +63,7 @@ def raw_row_digest(prefix: str = "") -> Column:
     text = line_text(
         trim_spaces(p("invoiceno")), trim_spaces(p("stockcode")), trim_spaces(p("description")),
         p("quantity"), p("invoicedate"), p("unitprice"), p("customerid"), trim_spaces(p("country")),
-        separator="||", time_format="yyyy-MM-dd HH:mm:ss",
+        separator="||", time_chars=19,
     )
     return F.md5(text)
 

@@ -7,6 +7,14 @@ import datetime as dt
 from pyspark.sql import Column, functions as F
 
 
+def time_text(col: Column, chars: int) -> Column:
+    """The first ``chars`` characters of ``yyyy-MM-dd HH:mm:ss``: 7 for the month, 16 for the minute, 19 for the second.
+
+    Times without a zone stay as they are; formatting functions would move them through the session's zone.
+    """
+    return F.substring(col.cast("string"), 1, chars)
+
+
 def ts_literal(value: dt.datetime | str | None) -> Column:
     """A ``timestamp_ntz`` literal that no session time zone can move."""
     if value is None:

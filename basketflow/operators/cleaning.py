@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from basketflow.functions.fingerprints import line_hash
 from basketflow.functions.text import clean_text
-from basketflow.functions.timecalc import ts_literal
+from basketflow.functions.timecalc import time_text, ts_literal
 from basketflow.schemas import SOURCE_COLUMNS, TEXT_COLUMNS, WAREHOUSE_COLUMNS
 
 
@@ -187,7 +187,7 @@ def edited_line_versions(lines: DataFrame) -> DataFrame:
         clean_text("invoiceno").alias("invoiceno"),
         clean_text("stockcode").alias("stockcode"),
         "customerid",
-        F.date_trunc("minute", F.col("invoicedate")).cast("timestamp_ntz").alias("line_minute"),
+        F.concat(time_text(F.col("invoicedate"), 16), F.lit(":00")).cast("timestamp_ntz").alias("line_minute"),
         "quantity", "unitprice", "extract_id",
     )
     return (

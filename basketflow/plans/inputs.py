@@ -18,7 +18,7 @@ def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_retail_lines(spark, data_dir)
 
 
-def _identity(spark: SparkSession, path: str) -> tuple:
+def identity(spark: SparkSession, path: str) -> tuple:
     """Path, size and modification time of every file of a table (from the file system)."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -41,7 +41,7 @@ def warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from basketflow.plans.load import LoadStore, full_load
 
-    key = (spark.sparkContext.applicationId, _identity(spark, table_path(data_dir, "retail_lines")))
+    key = (spark.sparkContext.applicationId, identity(spark, table_path(data_dir, "retail_lines")))
     if key not in _LOADED:
         store = LoadStore(new_work_dir(spark, "warehouse"))
         full_load(spark, lines(spark, data_dir), store, job_name="retail_lines_full_load")

@@ -7,10 +7,11 @@ Storage layout below one store folder (on the shared file system):
                                    a full load starts a new version, incremental loads add ``load_run``
                                    partitions to it; only runs recorded as successful are read
 * ``sales_daily``                  the mart, partitioned by ``order_date``
-* ``load_runs``                    the ledger, one appended row per run, written last
+* ``load_runs``                    the ledger: a row when a run starts, another when it ends
 
-A retried run reuses its run id and overwrites only its own partitions, so a
-run interrupted at any point can be repeated without loss or double counting.
+Every attempt has a run id of its own, taken from the ledger before anything is
+written. Readers only see partitions of runs recorded as successful, so what an
+interrupted attempt left behind never counts and the load can simply run again.
 The restatement check compares an order-free digest of the history window
 (rows and exact sums of two digest slices), which merges across tasks, instead
 of sorting the window into one fingerprint string.
@@ -22,17 +23,19 @@ import datetime as dt
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 
 from pyspark import StorageLevel
 
 from basketflow.functions.fingerprints import hex_slice_value, raw_row_digest
-from basketflow.functions.timecalc import ts_literal
+from basketflow.functions.timecalc import time_text, ts_literal
 from basketflow.operators import cleaning, marts, quality
 from basketflow.operators.history import cumulative_boundaries, per_delivery_summary
 from basketflow.params import HISTORY_PERIOD_DAYS
 from basketflow.schemas import WAREHOUSE_COLUMNS
 
+GATE_FAILED = "quality gate failed"
+
 LEDGER_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()),
     T.StructField("job_name", T.StringType()),
@@ -184,10 +187,10 @@ def _write_warehouse(lines: DataFrame, path: str, run_id: int | None) -> None:
     out = lines.select(
         *WAREHOUSE_COLUMNS,
         load_run.cast("bigint").alias("load_run"),
-        F.date_format("invoicedate", "yyyy-MM").alias("invoice_month"),
+        time_text(F.col("invoicedate"), 7).alias("invoice_month"),
     )
     (
-        out.repartition("invoice_month")
+        out.hint("rebalance", "invoice_month")  # one file for a small month, several for a large one
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("load_run", "invoice_month").parquet(path)
     )
@@ -265,19 +268,18 @@ def run_load(
     watermark = None if full else state.watermark
     mode = "full" if full else "incremental"
 
+    base = {
+        **dict.fromkeys(LEDGER_SCHEMA.names), "run_id": run_id, "job_name": job_name, "extract_id": extract_id,
+        "started_at": started, "mode": mode,
+    }
+    _append_ledger(spark, store, {**base, "status": "running"})
     staged = cleaning.staging_clean(snapshot, watermark).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         failed, rows_staged, latest = _gate_and_stats(staged)
-        base = {
-            "run_id": run_id, "job_name": job_name, "extract_id": extract_id, "started_at": started, "mode": mode,
-        }
         if failed:
             detail = ", ".join(f"{name}={count}" for name, count in failed)
             _append_ledger(spark, store, {
-                **base, "status": "failed", "finished_at": _now(), "watermark_value": None,
-                "boundary_date": None, "historical_hash": None, "rows_in_stg": None,
-                "rows_loaded_to_dwh": None, "rows_skipped_in_dwh": None, "warehouse_version": None,
-                "warehouse_rows": None, "error_message": f"quality gate failed: {detail}", "watermark_used": watermark,
+                **base, "status": "failed", "finished_at": _now(), "error_message": f"{GATE_FAILED}: {detail}", "watermark_used": watermark,
             })
             result = RunResult(run_id, extract_id, "failed", 0, 0, 0,
                                state.warehouse_rows if state else 0, state.watermark if state else None)
@@ -323,6 +325,9 @@ def run_load(
         result = RunResult(run_id, extract_id, mode, rows_staged, inserted, rows_staged - inserted,
                            warehouse_rows, new_watermark)
         return result, new_state
+    except Exception as exc:
+        _append_ledger(spark, store, {**base, "status": "failed", "finished_at": _now(), "error_message": f"{type(exc).__name__}: {exc}"[:2000]})
+        raise
     finally:
         staged.unpersist()
 
@@ -350,10 +355,7 @@ def replay_deliveries(
     it stopped.  Returns one report row per delivery from the ledger.
     """
     extracts = [r["extract_id"] for r in lines.select("extract_id").distinct().orderBy("extract_id").collect()]
-    ledger = read_ledger(spark, store)
-    done = set()
-    if ledger is not None:
-        done = {r["extract_id"] for r in ledger.where(F.col("job_name") == job_name).select("extract_id").collect()}
+    done = judged_deliveries(spark, store, job_name)
     todo = [n for n in extracts if n not in done]
     if todo:
         # Snapshot boundaries of all deliveries in one pass (one row per delivery).
@@ -371,9 +373,22 @@ def replay_deliveries(
     return replay_report(spark, store, job_name)
 
 
+def _judged() -> Column:
+    """Ledger rows that settle a delivery: it was loaded, or the quality gate refused it."""
+    return (F.col("status") == "success") | F.coalesce(F.col("error_message").startswith(GATE_FAILED), F.lit(False))
+
+
+def judged_deliveries(spark: SparkSession, store: LoadStore, job_name: str) -> set[int]:
+    """Deliveries that a run has settled; those whose runs broke off are still to be loaded."""
+    ledger = read_ledger(spark, store)
+    if ledger is None:
+        return set()
+    return {r["extract_id"] for r in ledger.where((F.col("job_name") == job_name) & _judged()).select("extract_id").collect()}
+
+
 def replay_report(spark: SparkSession, store: LoadStore, job_name: str) -> DataFrame:
     """Per delivery: mode, staged, inserted and skipped rows, warehouse size and watermark after the run."""
-    ledger = read_ledger(spark, store).where(F.col("job_name") == job_name)
+    ledger = read_ledger(spark, store).where((F.col("job_name") == job_name) & _judged())
     ok = F.col("status") == "success"
     # Failed runs keep the previous run's warehouse size and watermark.
     upto = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -437,6 +452,6 @@ def touched_days_refresh(
     refreshed = marts.refresh_touched_days(after, days)
     if days:
         months = sorted({d.strftime("%Y-%m") for d in days})
-        in_months = F.date_format("invoicedate", "yyyy-MM").isin(months)
+        in_months = time_text(F.col("invoicedate"), 7).isin(months)
         _write_mart(marts.daily_sales(after.where(in_months)), store.mart, extract_id)
     return refreshed

@@ -26,12 +26,12 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from basketflow.functions.timecalc import ts_literal
+from basketflow.functions.timecalc import time_text, ts_literal
 from basketflow.operators import cleaning, marts
 from basketflow.operators.history import delivery_boundaries, restatement_check
 from basketflow.params import HISTORY_PERIOD_DAYS
 from basketflow.plans.load import (
-    LEDGER_SCHEMA, LoadStore, _now, _window_hashes, _write_mart, _write_warehouse, read_ledger, replay_report,
+    LEDGER_SCHEMA, LoadStore, _now, _window_hashes, _write_mart, _write_warehouse, judged_deliveries, replay_deliveries, replay_report,
 )
 
 
@@ -71,21 +71,21 @@ def replay_in_bulk(
     period_days: int = HISTORY_PERIOD_DAYS,
 ) -> DataFrame:
     """Outcome of loading every delivery in order, as the per-delivery job would; returns the report."""
-    existing = read_ledger(spark, store)
-    if existing is not None and not existing.where(F.col("job_name") == job_name).isEmpty():
-        return replay_report(spark, store, job_name)
+    if judged_deliveries(spark, store, job_name):
+        # Go on from the saved state: only deliveries that came since are loaded, one by one.
+        return replay_deliveries(spark, lines, store, job_name)
 
     facts = _delivery_facts(lines, period_days)
     kept_path = f"{store.root}/kept_lines-{uuid.uuid4().hex[:12]}"
     kept = cleaning.clean_kept_lines(lines, carry=("extract_id",)).where(F.col("invoicedate").isNotNull())
-    (kept.withColumn("invoice_month", F.date_format("invoicedate", "yyyy-MM"))
-     .repartition("invoice_month").write.mode("errorifexists").partitionBy("invoice_month").parquet(kept_path))
+    (kept.withColumn("invoice_month", time_text(F.col("invoicedate"), 7))
+     .hint("rebalance", "invoice_month").write.mode("errorifexists").partitionBy("invoice_month").parquet(kept_path))
     kept = spark.read.parquet(kept_path)
     ts, e = F.col("invoicedate"), F.col("extract_id")
 
     ledger_rows: list[dict] = []
     state = None  # (boundary, watermark, warehouse_rows)
-    epoch = None  # delivery id of the last successful full run
+    epoch = epoch_run = None  # delivery and run id of the last successful full run
     used: dict[int, dt.datetime] = {}
     failed_before = False
     last_success = None
@@ -106,7 +106,7 @@ def replay_in_bulk(
             per_line = kept.where(e <= n).groupBy("row_hash").agg(F.min("invoicedate").alias("surv"))
             r = per_line.agg(F.count(F.lit(1)).alias("staged"), F.max("surv").alias("wm")).first()
             staged, inserted, wm_new = r["staged"], r["staged"], r["wm"]
-            epoch, used, wh_rows, wm_used = n, {}, r["staged"], None
+            epoch, epoch_run, used, wh_rows, wm_used = n, i + 1, {}, r["staged"], None
         else:
             w = state[1]
             scope = kept.where(e <= n)
@@ -138,15 +138,14 @@ def replay_in_bulk(
         last_success = n
         ledger_rows.append({**row, "status": "success", "finished_at": _now(), "watermark_value": wm_new,
                             "boundary_date": f["boundary"], "rows_in_stg": staged, "rows_loaded_to_dwh": inserted,
-                            "rows_skipped_in_dwh": staged - inserted, "warehouse_version": epoch,
+                            "rows_skipped_in_dwh": staged - inserted, "warehouse_version": epoch_run,
                             "warehouse_rows": wh_rows, "watermark_used": wm_used})
 
     if last_success is not None:
         run_of = {r["extract_id"]: r["run_id"] for r in ledger_rows}
-        epoch_run = run_of[epoch]
         final = _final_warehouse(kept, epoch, last_success, used, run_of)
-        _write_warehouse(final, store.warehouse(epoch), run_id=None)
-        warehouse = spark.read.parquet(store.warehouse(epoch))
+        _write_warehouse(final, store.warehouse(epoch_run), run_id=None)
+        warehouse = spark.read.parquet(store.warehouse(epoch_run))
         _write_mart(marts.daily_sales(warehouse), store.mart, epoch_run)
         last = next(r for r in reversed(ledger_rows) if r["status"] == "success")
         snapshot = lines.where(F.col("extract_id") <= last_success)

@@ -18,7 +18,7 @@ def overwrite_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()
     existing folder, and readers are pointed at the new one.
     """
     if partition_by:
-        df = df.repartition(*partition_by)
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -28,7 +28,7 @@ def overwrite_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> DataFrame:
     """Replace only the partitions ``df`` holds (a retried run rewrites its own rows)."""
-    (df.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
     return _read_back(df, path)
 

@@ -8,6 +8,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from basketflow.operators.cleaning import warehouse_lines
 from basketflow.plans.load import LoadStore, load_state, read_mart, read_warehouse, replay_deliveries, run_load
 from basketflow.plans.replay import replay_in_bulk
 from basketflow.session import checkpoint_root
@@ -73,7 +74,7 @@ def test_gate_failure_keeps_the_warehouse(spark):
     assert result.mode == "failed"
     state, _ = load_state(spark, store, "retail_lines_load")
     assert read_warehouse(spark, store, state).count() == 4
-    statuses = [r["status"] for r in spark.read.parquet(store.ledger).orderBy("run_id").collect()]
+    statuses = [r["status"] for r in spark.read.parquet(store.ledger).where("finished_at IS NOT NULL").orderBy("run_id").collect()]
     assert statuses == ["success", "failed"]
 
 
@@ -101,3 +102,47 @@ def test_replay_resume_changes_nothing(spark, sf_small):
     again = replay_in_bulk(spark, lines, store, "j").orderBy("extract_id").collect()
     assert first == again
     assert os.path.basename(store.root).startswith("test-load-")
+
+
+def test_later_deliveries_continue_a_replay(spark, sf_small):
+    lines = read_retail_lines(spark, sf_small)
+    some, more = lines.where(F.col("extract_id") <= 3), lines.where(F.col("extract_id") <= 5)
+    once, twice = _store(spark), _store(spark)
+    want = replay_in_bulk(spark, more, once, "j").orderBy("extract_id").collect()
+    replay_in_bulk(spark, some, twice, "j")
+    got = replay_in_bulk(spark, more, twice, "j").orderBy("extract_id").collect()
+    assert [tuple(r) for r in got] == [tuple(r) for r in want]
+    rows = [sorted(map(tuple, read_warehouse(spark, s, load_state(spark, s, "j")[0]).select("row_hash", "revenue").collect()))
+            for s in (once, twice)]
+    assert rows[0] == rows[1]
+
+
+def test_stopped_run_leaves_no_line_behind(spark, monkeypatch):
+    store = _store(spark)
+
+    def stop(*args):
+        raise RuntimeError("stopped after the warehouse write")
+
+    with monkeypatch.context() as patch:
+        patch.setattr("basketflow.plans.load._write_mart", stop)
+        with pytest.raises(RuntimeError):
+            run_load(spark, raw_lines(spark, BASE), store)
+    run_load(spark, raw_lines(spark, BASE[1:]), store)  # the first line was withdrawn between the attempts
+    state, _ = load_state(spark, store, "retail_lines_load")
+    assert read_warehouse(spark, store, state).count() == 3
+    ledger = spark.read.parquet(store.ledger).orderBy("run_id", "finished_at").collect()
+    assert [(r["run_id"], r["status"]) for r in ledger] == [(1, "running"), (1, "failed"), (2, "running"), (2, "success")]
+    assert "stopped after" in ledger[1]["error_message"]
+
+
+def test_session_zone_does_not_change_lines(spark):
+    # Both sales fall on the day when London's clocks go forward, an hour that doesn't exist there.
+    rows = [("1", "A", "MUG", 1, f"2024-03-31 {h}:30:00", 2.0, 7, "UK") for h in ("01", "02")]
+    hashes = {}
+    try:
+        for zone in ("Europe/London", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            hashes[zone] = {r["row_hash"] for r in warehouse_lines(raw_lines(spark, rows)).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert len(hashes["UTC"]) == 2 and hashes["UTC"] == hashes["Europe/London"]
