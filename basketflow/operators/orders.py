@@ -29,3 +29,24 @@ def inter_order_gaps(warehouse: DataFrame) -> DataFrame:
         "customerid", "order_time", "prev_order_time",
         whole_days(F.col("prev_order_time"), F.col("order_time")).cast("bigint").alias("gap_days"),
     )
+
+
+def cohort_retention(warehouse: DataFrame) -> DataFrame:
+    """Customers by the month of their first line: how many buy again, and for how much, in each later month.
+
+    Every month from the cohort's own to the last of the history has a row, also without a buyer.
+    """
+    monthly = warehouse.groupBy("customerid", F.trunc("invoicedate", "month").alias("month")).agg(F.sum("revenue").alias("revenue"))
+    first = monthly.groupBy("customerid").agg(F.min("month").alias("cohort_month"))
+    bought = monthly.join(first, "customerid").groupBy("cohort_month", "month").agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("revenue").alias("revenue"))
+    last = monthly.agg(F.max("month").alias("last_month"))  # one row
+    calendar = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size")).crossJoin(F.broadcast(last)).select(
+        "cohort_month", "cohort_size", F.explode(F.sequence("cohort_month", "last_month", F.expr("interval 1 month"))).alias("month"))
+    active = F.coalesce("active_customers", F.lit(0))
+    return calendar.join(bought, ["cohort_month", "month"], "left").select(
+        "cohort_month",
+        (12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")).alias("month_number"),
+        "cohort_size", active.alias("active_customers"), (active / F.col("cohort_size")).alias("retention"),
+        F.coalesce("revenue", F.lit(0)).cast("decimal(18,2)").alias("revenue"),
+    )

@@ -98,3 +98,8 @@ def order_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def inter_order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-day gaps between consecutive orders of each customer."""
     return orders.inter_order_gaps(inputs.warehouse(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly cohorts: returning customers and their revenue in each month after the first purchase."""
+    return orders.cohort_retention(inputs.warehouse(spark, data_dir))

@@ -455,3 +455,15 @@ def touched_days_refresh(
         in_months = time_text(F.col("invoicedate"), 7).isin(months)
         _write_mart(marts.daily_sales(after.where(in_months)), store.mart, extract_id)
     return refreshed
+
+
+def compaction_report(spark: SparkSession, store: LoadStore, job_name: str) -> DataFrame:
+    """Rows and data files of the current warehouse by month and by the delivery whose run inserted them."""
+    state, _ = load_state(spark, store, job_name)
+    if state is None:
+        return spark.createDataFrame([], "warehouse_month date, extract_id bigint, rows bigint, files bigint")
+    deliveries = read_ledger(spark, store).where((F.col("job_name") == job_name) & (F.col("status") == "success"))
+    stored = read_warehouse(spark, store, state).groupBy(
+        F.trunc("invoicedate", "month").alias("warehouse_month"), F.col("load_run").cast("bigint").alias("run_id")
+    ).agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("_metadata.file_path").alias("files"))
+    return stored.join(deliveries.select("run_id", "extract_id"), "run_id").select("warehouse_month", "extract_id", "rows", "files")

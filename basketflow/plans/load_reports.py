@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketflow.plans import inputs
 from basketflow.plans.load import (
-    LoadStore, lines_missing_after_replay as missing_lines, replayed_warehouse, touched_days_refresh,
+    LoadStore, compaction_report, lines_missing_after_replay as missing_lines, replayed_warehouse, touched_days_refresh,
 )
 from basketflow.plans.replay import replay_in_bulk
 from basketflow.session import new_work_dir
@@ -41,3 +41,10 @@ def mart_touched_days_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mart days touched by the latest delivery, replaced in the stored mart."""
     store = LoadStore(new_work_dir(spark, "mart-refresh"))
     return touched_days_refresh(spark, inputs.lines(spark, data_dir), store)
+
+
+def warehouse_compaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files and rows per month and delivery after replaying all deliveries, to plan compaction."""
+    store = LoadStore(new_work_dir(spark, "replay"))
+    replay_in_bulk(spark, inputs.lines(spark, data_dir), store, REPLAY_JOB)
+    return compaction_report(spark, store, REPLAY_JOB)
