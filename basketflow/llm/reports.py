@@ -6,10 +6,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from basketflow.llm import quality, toxicity as toxicity_model
 from basketflow.llm.bpe import bpe_round_trip
 from basketflow.llm.decontaminate import benchmark_passages
 from basketflow.llm.language import identify_language, train_language_model
 from basketflow.llm.quality import KEEP_SCORE, quality_score, train_quality_model
+from basketflow.llm.samples import attach_labels
 from basketflow.llm.simhash import simhash_components
 from basketflow.llm.token_counts import token_count
 from basketflow.llm.token_files import token_file_index, write_token_files
@@ -55,7 +57,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
-    model = train_quality_model(docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    model = train_quality_model(attach_labels(docs.where(~held_out), labels, quality.MAX_DOCUMENTS))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= KEEP_SCORE).cast("int"))
 
@@ -93,7 +95,7 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels")
     categories = labels.select("doc_id", F.col("toxic").alias("label_toxic"), ((F.col("toxic") == 1) & (F.col("quality") == 1)).cast("int").alias("label_prose"))
-    chain = train_chain(docs.select("doc_id", "text").join(categories, "doc_id"), ["label_toxic", "label_prose"])
+    chain = train_chain(attach_labels(docs, categories, toxicity_model.MAX_DOCUMENTS), ["label_toxic", "label_prose"])
     scored = docs.select("doc_id", toxicity(F.col("text"), chain).alias("p"))
     return scored.select("doc_id", F.col("p.label_toxic").alias("toxic_score"), F.col("p.label_prose").alias("toxic_prose_score")).where(F.col("toxic_score") >= FLAG_SCORE)
 

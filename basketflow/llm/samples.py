@@ -17,3 +17,15 @@ def labelled_sample(rows: DataFrame, labels: list[str], limit: int) -> list[Row]
         return []
     chosen = hashed.where(F.col("hash") <= lowest).groupBy("hash", *labels).agg(F.first("text").alias("text"))
     return sorted(chosen.select("hash", "text", *labels).collect(), key=lambda r: tuple(r)[:1] + tuple(r)[2:])
+
+
+def attach_labels(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+    """``text`` and labels of at most ``limit`` different labelled texts, the ones with the smallest hashes.
+
+    Both tables have ``doc_id``; all other columns of ``labels`` are labels. Only ids and hashes
+    are shuffled. The chosen ids, no more than ``limit``, are then broadcast to fetch their texts.
+    """
+    names = [c for c in labels.columns if c != "doc_id"]
+    keys = docs.select("doc_id", F.xxhash64("text").alias("hash")).join(labels, "doc_id")
+    chosen = keys.groupBy("hash", *names).agg(F.min("doc_id").alias("doc_id")).orderBy("hash", *names).limit(limit)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen.drop("hash")), "doc_id").select("text", *names)

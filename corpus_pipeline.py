@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from basketflow.llm.bpe import bpe_round_trip
 from basketflow.llm.decontaminate import benchmark_passages
 from basketflow.llm.language import identify_language, train_language_model
-from basketflow.llm.quality import KEEP_SCORE, quality_score, train_quality_model
+from basketflow.llm.quality import KEEP_SCORE, MAX_DOCUMENTS, quality_score, train_quality_model
 from basketflow.llm.reports import vocabulary
+from basketflow.llm.samples import attach_labels
 from basketflow.llm.simhash import simhash_components
 from basketflow.session import new_work_dir
 from basketflow.sources.tables import read_table
@@ -27,7 +28,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts; it learns from those that have labels."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "quality")
-    model = train_quality_model(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = train_quality_model(attach_labels(docs, labels, MAX_DOCUMENTS))
     return docs.where(quality_score(F.col("text"), model) >= KEEP_SCORE)
 
 
