@@ -166,6 +166,15 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~business_rule()).withColumn("reason", rejection_reason())
 
 
+def cancelled_lines(lines: DataFrame) -> DataFrame:
+    """Cancelled goods of known customers, cleaned and with repeated copies merged as the load does with sales.
+
+    Judged on the cleaned invoice number, so a lower-case or indented ``C`` counts too.
+    """
+    returned = lines.where(F.col("customerid").isNotNull() & (F.col("quantity") < 0) & (F.col("unitprice") > 0))
+    return deduplicate_lines(returned.select(*cleaned_columns()).where(F.col("invoiceno").startswith("C")))
+
+
 def duplicate_line_groups(lines: DataFrame) -> DataFrame:
     """Clean lines delivered as two or more raw copies, with the deliveries that carried them."""
     clean = clean_kept_lines(lines, carry=("extract_id",))

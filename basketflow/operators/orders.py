@@ -50,3 +50,21 @@ def cohort_retention(warehouse: DataFrame) -> DataFrame:
         "cohort_size", active.alias("active_customers"), (active / F.col("cohort_size")).alias("retention"),
         F.coalesce("revenue", F.lit(0)).cast("decimal(18,2)").alias("revenue"),
     )
+
+
+def net_sales(sales: DataFrame, cancellations: DataFrame) -> DataFrame:
+    """Per customer: revenue of the sales, value of the cancelled goods, and what is left of it.
+
+    Cancelled lines aren't matched to single sales, so a customer may end below zero.
+    """
+    amounts = sales.select("customerid", F.col("revenue").alias("sold"), F.lit(0).cast("decimal(14,2)").alias("cancelled")).unionByName(
+        cancellations.select("customerid", F.lit(0).cast("decimal(14,2)").alias("sold"), (-F.col("revenue")).cast("decimal(14,2)").alias("cancelled"))
+    )
+    totals = amounts.groupBy("customerid").agg(F.sum("sold").alias("sold"), F.sum("cancelled").alias("cancelled"))
+    return totals.select(
+        "customerid",
+        F.col("sold").cast("decimal(18,2)").alias("gross_revenue"),
+        F.col("cancelled").cast("decimal(18,2)").alias("cancelled_revenue"),
+        (F.col("sold") - F.col("cancelled")).cast("decimal(18,2)").alias("net_revenue"),
+        F.try_divide(F.col("cancelled").cast("double"), F.col("sold").cast("double")).alias("cancelled_share"),
+    )

@@ -30,6 +30,11 @@ def rejected_lines_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.overwrite_table(rejected, new_work_dir(spark, "quarantine"), ("extract_id",))
 
 
+def customer_net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each customer really spent: warehouse revenue less cancelled goods."""
+    return orders.net_sales(inputs.warehouse(spark, data_dir), cleaning.cancelled_lines(inputs.lines(spark, data_dir)))
+
+
 def duplicate_line_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean lines delivered as more than one raw copy."""
     return cleaning.duplicate_line_groups(inputs.lines(spark, data_dir))

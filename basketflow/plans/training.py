@@ -103,9 +103,9 @@ def fit_and_evaluate(spark: SparkSession, labelled: DataFrame, work_dir: str, wi
         F.count_if(~F.col("is_test")).alias("train"), F.count_if(F.col("is_test")).alias("test"),
         F.count_if(F.col("target") == 1).alias("pos"),
     ).first()
-    # Boosting runs one distributed pass per tree: size the partitions to the
-    # data so a small labelled set does not pay for hundreds of empty tasks.
-    parts = max(1, min(spark.sparkContext.defaultParallelism * 4, counts["train"] // ROWS_PER_PARTITION))
+    # Boosting runs one distributed pass per tree. The partitions follow from the rows alone: split
+    # candidates are sampled per partition, so the same rows give the same model on any cluster.
+    parts = max(1, counts["train"] // ROWS_PER_PARTITION)
     train = data.where(~F.col("is_test")).repartition(parts).persist()
     model = build_pipeline().fit(train)
     train.unpersist()
