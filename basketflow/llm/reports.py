@@ -15,7 +15,7 @@ from basketflow.llm.samples import attach_labels
 from basketflow.llm.simhash import simhash_components
 from basketflow.llm.token_counts import token_count
 from basketflow.llm.token_files import token_file_index, write_token_files
-from basketflow.llm.top_k import top_k_inner_product
+from basketflow.llm.top_k import finite, top_k_inner_product
 from basketflow.llm.toxicity import FLAG_SCORE, toxicity, train_chain
 from basketflow.session import new_work_dir
 from basketflow.sources.tables import read_table
@@ -101,8 +101,12 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five vectors with the largest inner product for every fiftieth vector, on components in units of 1/256."""
-    vectors = read_table(spark, data_dir, "embeddings").select(
+    """The five vectors with the largest inner product for every fiftieth vector, on components in units of 1/256.
+
+    Vectors with null or non-finite components take no part. They are dropped before rounding,
+    which would turn NaN and infinity into finite numbers.
+    """
+    vectors = read_table(spark, data_dir, "embeddings").where(finite("embedding")).select(
         F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.call_function("floor", F.lit(256.0) * x.cast("double")).cast("double")).alias("vector"))
     found = top_k_inner_product(vectors, vectors.where("id % 50 = 0"), 5)
     return found.withColumnRenamed("id", "vec_id")

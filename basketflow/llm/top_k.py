@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from basketflow.session import new_work_dir
 
@@ -64,6 +64,11 @@ def search_rings(ids: np.ndarray, vectors: np.ndarray, pivot: np.ndarray, distan
     return [*zip(best_ids.tolist(), best.astype(np.int64).tolist())]
 
 
+def finite(vector: Column | str) -> Column:
+    """Whether a vector is there and all its components are finite numbers."""
+    return F.coalesce(F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
+
+
 def top_k_inner_product(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """The ``k`` rows of ``vectors (id, vector)`` with the largest inner product for each row of ``queries``.
 
@@ -77,7 +82,7 @@ def top_k_inner_product(vectors: DataFrame, queries: DataFrame, k: int) -> DataF
     """
     spark = vectors.sparkSession
     schema = "query_id long, id long, score long"
-    usable = F.col("id").isNotNull() & F.coalesce(F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
+    usable = F.col("id").isNotNull() & finite("vector")
     vectors, queries = (t.select(F.col("id").cast("long").alias("id"), F.col("vector").cast("array<double>").alias("vector")).where(usable) for t in (vectors, queries))
     sizes = vectors.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "size").first()
     if sizes is None or not sizes["size"]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from basketflow.llm.components import connected_components
 from basketflow.llm.decontaminate import benchmark_passages
+from basketflow.llm.reports import nearest_vectors
 from basketflow.llm.simhash import fingerprint, near_links, simhash_components
 from basketflow.llm.top_k import top_k_inner_product
 
@@ -85,3 +86,15 @@ def test_nearest_vectors_with_ties_and_faulty_rows(spark):
             want |= {(q, n, i, -s) for n, (s, i) in enumerate(scores, 1)}
     assert {tuple(r) for r in got} == want
     assert top_k_inner_product(table.limit(0), table, 5).count() == 0
+
+
+def test_vectors_with_non_finite_components_are_no_neighbours(spark, tmp_path):
+    rng = np.random.default_rng(6)
+    whole = [(i, [float(x) / 256 for x in rng.integers(-300, 300, 6)]) for i in range(200)]
+    # Made-up faulty vectors, among them one that would be a query.
+    faulty = [(250, [float("inf")] + [0.5] * 5), (251, [float("-inf")] + [0.5] * 5), (252, [float("nan")] + [9.0] * 5), (253, [None] + [9.0] * 5), (254, None)]
+    found = []
+    for name, rows in (("whole", whole), ("faulty", whole + faulty)):
+        spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/{name}/embeddings.parquet")
+        found.append({tuple(r) for r in nearest_vectors(spark, f"{tmp_path}/{name}").collect()})
+    assert found[0] == found[1] and len(found[0]) == 20
