@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from basketflow.llm.components import connected_components
-from basketflow.llm.decontaminate import benchmark_passages
+from basketflow.llm.decontaminate import WORDS, benchmark_passages, build_index, search
 from basketflow.llm.reports import nearest_vectors
 from basketflow.llm.simhash import fingerprint, near_links, simhash_components
 from basketflow.llm.top_k import top_k_inner_product
@@ -73,6 +73,24 @@ def test_edited_benchmark_passages_are_found_and_other_texts_are_not(spark):
     assert all(abs(r["first_word"] - 60) <= 2 and r["edits"] <= 3 for r in got if r["doc_id"] < 20)
 
 
+def test_short_items_are_found_wherever_their_edits_are():
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(5_000)]
+    for size in (1, 2, 4, 5, 6, 8, 9, 10, 12, 15, 16, 18, 20, 40):
+        items = [rng.choices(words, k=size) for _ in range(300)]
+        index = build_index([(i, " ".join(item)) for i, item in enumerate(items)])
+        edits = size // 5
+        spread = [(k + 1) * (size + 1) // (edits + 1) - 1 for k in range(edits)]
+        for places in (range(edits), spread):
+            for new in ([], ["changed"]):
+                texts = []
+                for item in items:
+                    edited = [x for k, word in enumerate(item) for x in (new if k in places else [word])]
+                    texts.append(WORDS.hashes(" ".join([*rng.choices(words, k=20), *edited, *rng.choices(words, k=20)])))
+                found = sum(i in {p[0] for p in passages} for i, passages in enumerate(search(texts, index)))
+                assert found >= (0.98 if edits else 1) * len(items), (size, places, new)  # 0.99 are promised; 300 trials vary
+
+
 def test_nearest_vectors_with_ties_and_faulty_rows(spark):
     rng = np.random.default_rng(2)
     vectors = [(i, [float(x) for x in rng.integers(-9, 9, 6)]) for i in range(300)] + [(i, [1.0] * 6) for i in range(300, 400)]
