@@ -16,6 +16,7 @@ word edit distance.
 from __future__ import annotations
 
 import math
+from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -179,7 +180,10 @@ def best_windows(items: list[np.ndarray], texts: list[np.ndarray], most: np.ndar
 
 
 def search(texts: list[np.ndarray], index: ItemIndex) -> list[list[tuple[int, int, int, int]]]:
-    """For each text (word hashes), its passages as (item id, first word, end word, edits); the best one of each item."""
+    """For each text (word hashes), its passages as (item id, first word, end word, edits).
+
+    Of overlapping passages of one item only the best is given.
+    """
     if not index.walks:
         return [[] for _ in texts]
     words = np.concatenate([x for t in texts for x in (t, PAD)])
@@ -208,7 +212,7 @@ def search(texts: list[np.ndarray], index: ItemIndex) -> list[list[tuple[int, in
     high = np.minimum(sizes[text], place - origin[text] + lengths[member] + most)
     fits = np.flatnonzero(high - low >= lengths[member] - most)
     fits = fits[np.argsort(lengths[member[fits]], kind="stable")]  # compared side by side, items of one length waste no room
-    best: list[dict[int, tuple[int, int, int]]] = [{} for _ in texts]
+    verified: set[tuple[int, int, int, int, int]] = set()  # text, item, edits, first and end word
     for at in range(0, len(fits), CANDIDATES):
         chosen = fits[at:at + CANDIDATES]
         some = [*zip(*(x[chosen].tolist() for x in (text, member, low, high, most)))]
@@ -217,15 +221,22 @@ def search(texts: list[np.ndarray], index: ItemIndex) -> list[list[tuple[int, in
         if some:
             _, back = best_windows([index.words[c[1]][::-1] for c in some], [texts[c[0]][c[2]:c[2] + c[6]][::-1] for c in some], np.array([c[4] for c in some]))
             for (t, m, begin, _, _, n, e), length in zip(some, back.tolist()):
-                known = best[t].get(m)
-                if known is None or n < known[2]:
-                    best[t][m] = (begin + e - length, begin + e, n)
-    return [[(index.ids[m], *where) for m, where in sorted(b.items())] for b in best]
+                verified.add((t, m, n, begin + e - length, begin + e))
+    passages: list[list[tuple[int, int, int, int]]] = [[] for _ in texts]
+    for (t, m), same in groupby(sorted(verified), lambda v: v[:2]):
+        kept: list[tuple[int, int, int]] = []  # in the order of their places, so that only neighbours can overlap
+        for _, _, n, begin, end in same:
+            k = bisect(kept, (begin,))
+            if (k == 0 or kept[k - 1][1] <= begin) and (k == len(kept) or end <= kept[k][0]):
+                kept.insert(k, (begin, end, n))
+        passages[t] += [(index.ids[m], *where) for where in kept]
+    return passages
 
 
 def benchmark_passages(text: Column, benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text", edit_share: float = EDIT_SHARE, recall: float = RECALL) -> Column:
-    """Array of the benchmark items that a text column holds: ``item_id``, ``first_word``, ``end_word`` and ``edits``.
+    """Array of the benchmark passages that a text column holds: ``item_id``, ``first_word``, ``end_word`` and ``edits``.
 
+    A text that holds an item several times has a passage for each, and passages of one item don't overlap.
     Null and empty texts hold none. A benchmark without items gives empty arrays. Repeated items
     are each reported. Items with a null id are left out.
     """

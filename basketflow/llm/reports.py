@@ -80,7 +80,7 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document and benchmark item of which the document holds a passage, with its place and word edits."""
+    """Every passage of a benchmark item in a document, with its place and word edits."""
     passages = benchmark_passages(F.col("text"), read_table(spark, data_dir, "benchmark"))
     found = read_table(spark, data_dir, "documents").select("doc_id", F.explode(passages).alias("p"))
     return found.select("doc_id", "p.item_id", "p.first_word", "p.end_word", "p.edits")

@@ -91,6 +91,15 @@ def test_short_items_are_found_wherever_their_edits_are():
                 assert found >= (0.98 if edits else 1) * len(items), (size, places, new)  # 0.99 are promised; 300 trials vary
 
 
+def test_every_copy_of_an_item_is_found():
+    rng = random.Random(9)
+    words = [f"w{i}" for i in range(5_000)]
+    item, filler = rng.choices(words, k=30), rng.choices(words, k=50)
+    edited = [*item[:10], "changed", *item[11:]]
+    text = WORDS.hashes(" ".join([*filler, *item, *edited, *filler, *item]))
+    assert search([text, text[:60]], build_index([(7, " ".join(item))])) == [[(7, 50, 80, 0), (7, 80, 110, 1), (7, 160, 190, 0)], []]
+
+
 def test_nearest_vectors_with_ties_and_faulty_rows(spark):
     rng = np.random.default_rng(2)
     vectors = [(i, [float(x) for x in rng.integers(-9, 9, 6)]) for i in range(300)] + [(i, [1.0] * 6) for i in range(300, 400)]
