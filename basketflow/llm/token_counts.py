@@ -65,7 +65,7 @@ def token_count(spark: SparkSession, text: Column, model_path: str) -> Column:
             size = 0
             for i, text in enumerate(batch):
                 if text:
-                    waiting.append((i, PRE_TOKEN.findall(" " + text)))
+                    waiting.append((i, PRE_TOKEN.findall(" " + text.replace(SPACE_MARK, " "))))  # the model reads its mark as a space
                     size += len(text)
                 if size >= CHUNK_CHARS or i == len(batch) - 1:
                     new = set().union(*(words for _, words in waiting)) - known.keys()

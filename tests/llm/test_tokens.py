@@ -18,10 +18,11 @@ from basketflow.llm.token_counts import token_count
 from basketflow.llm.token_files import open_shard, pack_shard, read_token_files, repair, token_file_index, write_token_files
 from basketflow.session import checkpoint_root
 
-# Made-up texts: odd white space, special strings, many scripts, an empty one and a very long one.
+# Made-up texts: odd white space, the mark that stands for a space in vocabularies, special strings, many scripts, an empty one and a very long one.
 TEXTS = [
     None, "", " ", "a  b\n\nc \n d\t", "It's 42 naïve words, isn't it?", "x<|endoftext|>y </s>", "日本語　テスト 🙂", "aaaaaaaa aaaaaaa",
     "the same", "the same", "é   %%%&&&", "word soup " * 20_000,
+    "a▁ b ▁▁  c▁\n▁ d",
 ]
 
 
