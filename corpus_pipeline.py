@@ -33,10 +33,19 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id. Rows without an id stay."""
-    groups = simhash_components(docs.select("doc_id", "text"), words=4, max_bits=4)
-    others = groups.where("doc_id <> component").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti")
+    """One row of each near-duplicate group: the one with the smallest id, or any one if none has an id.
+
+    Ids may repeat or be missing, so rows are told apart by a key of their own. It is written with
+    them, as it could come out differently each time the rows are read.
+    """
+    path = new_work_dir(spark, "keyed-rows")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(f"{path}/rows")
+    rows = spark.read.parquet(f"{path}/rows")
+    groups = simhash_components(rows.select("row_key", "text"), words=4, max_bits=4, id_col="row_key").select("row_key", "component")
+    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("row_key"))
+    kept = groups.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component").agg(F.min(order)["row_key"].alias("row_key"))
+    others = groups.select("row_key").join(kept, "row_key", "left_anti")
+    return rows.join(others, "row_key", "left_anti").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

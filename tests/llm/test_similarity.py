@@ -12,6 +12,7 @@ from basketflow.llm.decontaminate import WORDS, benchmark_passages, build_index,
 from basketflow.llm.reports import nearest_vectors
 from basketflow.llm.simhash import fingerprint, near_links, simhash_components
 from basketflow.llm.top_k import top_k_inner_product
+from corpus_pipeline import one_of_each_group
 
 
 def brute_components(ids, linked):
@@ -57,6 +58,15 @@ def test_near_duplicates_of_odd_documents(spark):
     assert simhash_components(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    a, b, c, d, e = (" ".join(f"{x}{i}" for i in range(200)) for x in "abcde")
+    # Repeated rows, an id shared by two texts, copies without an id, and a copy with and one without.
+    rows = [(1, a), (1, a), (2, b), (3, b), (3, c), (None, d), (None, d), (None, e), (4, e), (5, e)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in one_of_each_group(spark, docs, "").collect()]
+    assert sorted(got, key=lambda r: r[1]) == [(1, a), (2, b), (3, c), (None, d), (4, e)]
+
+
 def test_edited_benchmark_passages_are_found_and_other_texts_are_not(spark):
     rng = random.Random(4)
     words = [f"w{i}" for i in range(400)]
