@@ -30,8 +30,8 @@ from basketflow.llm.workers import read_bytes, worker_state
 FORMAT = 1
 #: Ids after which a shard is closed; a longer document makes a longer shard.
 SHARD_IDS = 1 << 20
-#: Replacement rounds; the count a pair needs halves from round to round.
-ROUNDS = 8
+#: Pairs are replaced until none occurs so often. The count a pair needs starts higher and halves from round to round.
+PAIR_COUNT = 8
 #: Word runs kept per worker, some 200 bytes each.
 CACHED_RUNS = 800_000
 RUNS = re.compile(f"[^{SPACE}]+")
@@ -74,16 +74,17 @@ def repair(ids: np.ndarray) -> Grammar:
     """Compress ids by replacing frequent pairs, those that occur most often first."""
     base = int(ids.max(initial=0)) + 1
     symbols, rules, lengths = ids.astype(np.int64), [], np.ones(base, np.int64)
-    for k in range(ROUNDS):
-        least = max(8, len(ids) >> (8 + k))
-        if len(symbols) < 2 * least:
-            continue
+    least = max(PAIR_COUNT, len(ids) >> 7)
+    while True:
+        last, least = least == PAIR_COUNT, max(PAIR_COUNT, least // 2)
         # Most pairs are rare: count hashes first and only look closely where a frequent pair can be.
         hashed = (symbols[:-1] * 40503 ^ symbols[1:]) & 0xFFFFF
         at = np.flatnonzero((np.bincount(hashed, minlength=1 << 20) >= least)[hashed])
         pairs, which, count = np.unique(symbols[at] << 32 | symbols[at + 1], return_inverse=True, return_counts=True)
         frequent = count >= least
         if not frequent.any():
+            if last:
+                break
             continue
         number = np.cumsum(frequent) - 1 + len(lengths)
         at, new = at[frequent[which]], number[which][frequent[which]]

@@ -89,3 +89,13 @@ def test_grammar_is_smaller_and_reads_any_range():
         assert (grammar.range(start, stop) == ids[start:stop]).all()
     doc_ids, ends, _ = open_shard(pack_shard([3, 9], [ids[:10], ids[10:]]))
     assert doc_ids.tolist() == [3, 9] and ends.tolist() == [10, 4000]
+
+
+def test_no_frequent_pair_is_left_in_a_large_shard():
+    rng = np.random.default_rng(4)
+    ids, passage = rng.integers(0, 50_000, 1 << 20), rng.integers(0, 50_000, 100)
+    for at in range(0, 20_000, 1_000):
+        ids[at:at + 100] = passage
+    grammar = repair(ids)
+    assert (grammar.expand(grammar.symbols) == ids).all()
+    assert np.unique(grammar.symbols[:-1] << 32 | grammar.symbols[1:], return_counts=True)[1].max() < 8
