@@ -10,6 +10,8 @@ from basketflow.llm import quality, toxicity as toxicity_model
 from basketflow.llm.bpe import bpe_round_trip
 from basketflow.llm.decontaminate import benchmark_passages
 from basketflow.llm.language import identify_language, train_language_model
+from basketflow.llm.lexical import ranked_search
+from basketflow.llm.minhash import minhash_components
 from basketflow.llm.quality import KEEP_SCORE, quality_score, train_quality_model
 from basketflow.llm.samples import attach_labels
 from basketflow.llm.simhash import simhash_components
@@ -110,3 +112,14 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.call_function("floor", F.lit(256.0) * x.cast("double")).cast("double")).alias("vector"))
     found = top_k_inner_product(vectors, vectors.where("id % 50 = 0"), 5)
     return found.withColumnRenamed("id", "vec_id")
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by its terms."""
+    return ranked_search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=10)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate component of every document by 3-word shingles and a similarity of 85 %, and whether it is the one to keep."""
+    found = minhash_components(read_table(spark, data_dir, "documents"), words=3, percent=85)
+    return found.select("doc_id", "n_shingles", F.col("component").alias("component_id"), (F.col("doc_id") == F.col("component")).alias("kept"))
