@@ -14,6 +14,7 @@ become these tokens, as in the ``tokenizers`` library by default.
 from __future__ import annotations
 
 import gc
+import hashlib
 import json
 import re
 from collections.abc import Iterator
@@ -32,8 +33,8 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A run of words without white space inside, split off as the pattern above would: far fewer matches.
 RUN_PATTERN = f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
-#: Runs kept per worker (some 200 bytes each) and characters handled between two looks at the cache.
-CACHED_RUNS = 500_000
+#: Bytes that a worker's cached runs may take (by estimate), and characters handled between two looks at the cache.
+CACHE_BYTES = 50_000_000
 CHUNK_CHARS = 1_000_000
 NEVER = 1 << 60
 
@@ -77,7 +78,7 @@ class ByteBpe:
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.edges: dict[tuple[int, int], tuple] = {}
         self.fits: dict[int, bool] = {}
-        self.cache = self.fresh_cache()
+        self.cache, self.cached = self.fresh_cache(), 0
 
     def fresh_cache(self) -> dict[str, tuple[int, ...]]:
         """Ids by run; special tokens never occur inside a run, so they can share the table."""
@@ -167,15 +168,17 @@ class ByteBpe:
         new = runs - self.cache.keys()
         if not new:
             return
-        if len(self.cache) + len(new) > CACHED_RUNS:
-            self.cache = self.fresh_cache()
+        if self.cached > CACHE_BYTES:
+            self.cache, self.cached = self.fresh_cache(), 0
             self.fits.clear()
             new = runs - self.cache.keys()
         letter = self.letter
         split = {run: [w.encode().decode("latin-1").translate(letter) for w in self.words.findall(run)] for run in new}
         ids = self.encode_words(set(chain.from_iterable(split.values())))
         for run, words in split.items():
-            self.cache[run] = ids[words[0]] if len(words) == 1 else tuple(chain.from_iterable(map(ids.__getitem__, words)))
+            found = ids[words[0]] if len(words) == 1 else tuple(chain.from_iterable(map(ids.__getitem__, words)))
+            self.cache[run] = found
+            self.cached += 220 + 2 * len(run) + 8 * len(found)  # both objects and their place in the table
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
@@ -217,16 +220,44 @@ def by_size(texts: list[str], chars: int = CHUNK_CHARS) -> Iterator[list[str]]:
         yield group
 
 
-def bpe_round_trip(text: Column, tokenizer_path: str) -> Column:
-    """Struct of the token ``ids`` (array of int) of a text column and the ``text`` decoded from them."""
+def bpe_checked(text: Column, tokenizer_path: str) -> Column:
+    """Struct of the token ``ids`` (array of int) of a text column and whether they ``decode`` to the text again.
+
+    The decoded text is compared where it is made, so only ids leave the worker.
+    """
+    spec = read_bytes(tokenizer_path)
+
+    @F.pandas_udf("ids array<int>, decodes boolean")
+    def convert(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        bpe = worker_state("byte_bpe", spec, lambda: ByteBpe(spec))
+        for batch in batches:
+            ids, same = [], []
+            for group in by_size(["" if t is None else t for t in batch]):
+                found = bpe.encode(group)
+                ids += found
+                same += [bpe.decode(i) == t for i, t in zip(found, group)]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decodes": pd.Series(same, dtype=bool)})
+
+    return convert(text)
+
+
+def bpe_digests(text: Column, tokenizer_path: str) -> Column:
+    """Struct of ``n_tokens`` and the SHA-256 of a text column's decimal ids, joined by commas, and of the text decoded from them.
+
+    Ids and decoded texts are hashed where they are made, a few texts at a time, and never leave the worker.
+    """
     spec = read_bytes(tokenizer_path)
 
-    @F.pandas_udf("ids array<int>, text string")
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def convert(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         bpe = worker_state("byte_bpe", spec, lambda: ByteBpe(spec))
         for batch in batches:
-            ids = bpe.encode(["" if t is None else t for t in batch])
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "text": pd.Series([bpe.decode(i) for i in ids], dtype=object)})
+            out = []
+            for group in by_size(["" if t is None else t for t in batch]):
+                for ids in bpe.encode(group):
+                    written = ",".join(map(str, ids.tolist())).encode()
+                    out.append((len(ids), hashlib.sha256(written).hexdigest(), hashlib.sha256(bpe.decode(ids).encode()).hexdigest()))
+            yield pd.DataFrame(out, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return convert(text)
 

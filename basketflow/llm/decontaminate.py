@@ -36,10 +36,11 @@ RECALL = 0.99
 #: Items sent to the executors together; a larger benchmark takes several passes within the same scan.
 ITEMS = 10_000
 #: Words searched at once.
-CHUNK_WORDS = 1_000_000
+CHUNK_WORDS = 300_000
 #: Candidates compared side by side.
 CANDIDATES = 2_000
-TABLE_BITS = 20
+#: Bits of a lookup table for each walk in it, at least: one key in so many passes by chance.
+BITS_PER_WALK = 32
 #: Follows every text, so that no walk gets into the next one.
 PAD = np.zeros(2 * LONGEST_RUN, np.uint64)
 
@@ -53,8 +54,18 @@ def turned(words: np.ndarray, repetition: int) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(29))
 
 
-def table_place(keys: np.ndarray) -> np.ndarray:
-    return ((keys * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+def key_table(keys: np.ndarray) -> np.ndarray:
+    """A table of bits that tells which keys can't be among the given ones."""
+    bits = max(3, (BITS_PER_WALK * len(keys)).bit_length())
+    there = np.zeros(1 << bits, bool)
+    there[(keys * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - bits)] = True
+    return np.packbits(there, bitorder="little")
+
+
+def may_hold(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """For each key, whether the table may hold it."""
+    place = (keys * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - 2 - len(table).bit_length())
+    return (table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
 def mixed_key(key: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -74,7 +85,7 @@ def walk(words: np.ndarray, start: np.ndarray, bits: np.ndarray, steps: int, tab
         at = at + ((bits[at] >> np.uint64(step)) & np.uint64(1)).astype(np.int64)
         key = mixed_key(key, words[at])
         if tables is not None:
-            kept = tables[step][table_place(key)]
+            kept = may_hold(tables[step], key)
             start, at, key = start[kept], at[kept], key[kept]
     return key, start, at
 
@@ -140,9 +151,7 @@ def build_index(items: list[tuple[int, str | None]], edit_share: float = EDIT_SH
             tables = []
             for n in range(1, steps + 1):
                 keys, _, _ = walk(joined, start, bits, n)
-                table = np.zeros(1 << TABLE_BITS, bool)
-                table[table_place(keys)] = True
-                tables.append(table)
+                tables.append(key_table(keys))
             order = np.argsort(keys, kind="stable")
             index.walks.append(Walks(r, steps, tables, keys[order], members[start][order], starts[start][order]))
     return index
@@ -189,7 +198,7 @@ def search(texts: list[np.ndarray], index: ItemIndex) -> list[list[tuple[int, in
     words = np.concatenate([x for t in texts for x in (t, PAD)])
     sizes = np.array([*map(len, texts)])
     ends = np.cumsum(sizes + len(PAD))
-    first_key = table_place(mixed_key(np.uint64(0), words[:-len(PAD)]))  # the same in every repetition
+    first_key = mixed_key(np.uint64(0), words[:-len(PAD)])  # the same in every repetition
     lengths = np.array([*map(len, index.words)])
     # A candidate is one number made of the item and the place where it would start; texts lie so far apart that places differ.
     longest = int(lengths.max())
@@ -198,7 +207,7 @@ def search(texts: list[np.ndarray], index: ItemIndex) -> list[list[tuple[int, in
     for r, same in groupby(sorted(index.walks, key=lambda w: w.repetition), lambda w: w.repetition):
         bits = turned(words, r)
         for walks in same:
-            key, at, _ = walk(words, np.flatnonzero(walks.tables[0][first_key]), bits, walks.steps, walks.tables)
+            key, at, _ = walk(words, np.flatnonzero(may_hold(walks.tables[0], first_key)), bits, walks.steps, walks.tables)
             first = np.searchsorted(walks.keys, key, "left")
             count = np.searchsorted(walks.keys, key, "right") - first
             hit = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)

@@ -12,8 +12,8 @@ from basketflow.llm.samples import labelled_sample
 from basketflow.llm.subwords import Features, SubwordModel, letter_table, train
 
 UNDETERMINED = "und"
-#: Share of rightly labelled texts that the score threshold may reject.
-REJECTED_SHARE = 0.001
+#: Share of the calibration texts that the score threshold may reject; fewer wrong labels than that don't move it.
+REJECTED_SHARE = 0.01
 #: Labelled documents that a model learns from at most.
 MAX_DOCUMENTS = 3000
 
@@ -22,7 +22,7 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     """Learn languages from at most ``max_documents`` texts of ``labelled``.
 
     Equal texts count once. Rows with a null text or language don't count. Texts score below the threshold if
-    they are less likely to be in their language than all but a thousandth of the texts set aside
+    they are less likely to be in their language than all but a hundredth of the texts set aside
     for calibration, and less likely than not.
     """
     rows = labelled_sample(labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("label")), ["label"], max_documents)
@@ -35,7 +35,8 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
 def identify_language(text: Column, model: SubwordModel) -> Column:
     """Struct of ``lang``, its calibrated probability ``score`` and ``accepted``.
 
-    Texts that are null or have no letter are ``und`` with score 0 and are never accepted.
+    Texts that are null or have no letter are ``und`` with score 0 and are never accepted. A model
+    that has learned no language gives ``und`` and 0 to all texts, and accepts the others, as it can't judge them.
     """
 
     @F.pandas_udf("lang string, score double, accepted boolean")
@@ -47,6 +48,9 @@ def identify_language(text: Column, model: SubwordModel) -> Column:
                 if text is None or not letters[np.frombuffer(text.encode("utf-32-le"), np.uint32)].any():
                     out.append((UNDETERMINED, 0.0, False))
                     continue
+                if not model.classes:
+                    out.append((UNDETERMINED, 0.0, True))
+                    continue
                 chance = model.probabilities(text)
                 best = int(chance.argmax())
                 out.append((model.classes[best], float(chance[best]), bool(chance[best] >= model.threshold)))

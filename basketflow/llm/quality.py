@@ -29,12 +29,15 @@ def train_quality_model(labelled: DataFrame, text_col: str = "text", label_col:
 
 
 def quality_score(text: Column, model: SubwordModel) -> Column:
-    """Calibrated probability (0 to 1) that a text is good; null texts count as empty."""
+    """Calibrated probability (0 to 1) that a text is good; null texts count as empty.
+
+    A model without labels gives 0.5; one that has only seen good or only poor texts expects no others.
+    """
 
     @F.pandas_udf("double")
     def convert(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         good = model.classes.index("1") if "1" in model.classes else None
         for batch in batches:
-            yield pd.Series([0.0 if good is None else model.probabilities(t or "")[good] for t in batch], dtype=np.float64)
+            yield pd.Series([(0.0 if model.classes else 0.5) if good is None else model.probabilities(t or "")[good] for t in batch], dtype=np.float64)
 
     return convert(text)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from basketflow.llm import quality, toxicity as toxicity_model
-from basketflow.llm.bpe import bpe_round_trip
+from basketflow.llm.bpe import bpe_digests
 from basketflow.llm.decontaminate import benchmark_passages
 from basketflow.llm.language import identify_language, train_language_model
 from basketflow.llm.lexical import ranked_search
@@ -30,13 +30,8 @@ def vocabulary(name: str) -> str:
 
 def bpe_round_trip_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
-    docs = read_table(spark, data_dir, "documents")
-    done = docs.select("doc_id", bpe_round_trip(F.col("text"), vocabulary("byte_bpe_50k.json")).alias("bpe"))
-    return done.select(
-        "doc_id", F.size("bpe.ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("bpe.ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(F.col("bpe.text"), 256).alias("decoded_sha256"),
-    )
+    digests = bpe_digests(F.col("text"), vocabulary("byte_bpe_50k.json"))
+    return read_table(spark, data_dir, "documents").select("doc_id", digests.alias("bpe")).select("doc_id", "bpe.*")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,10 +110,11 @@ def train(texts: list[str], labels: list[str], features: Features, dim: int = 16
 
     Every ``calibration``-th text stays out of the descent; on these a temperature is chosen that
     makes the probabilities fit (least log loss). With one class, its probability is always 1.
+    Without texts the model has no classes.
     """
     classes = sorted(set(labels))
     if not classes:
-        raise ValueError("no labelled text to learn from")
+        return SubwordModel(features, [], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
     target = np.array([classes.index(x) for x in labels])
     rng = np.random.default_rng(seed)
     table = rng.normal(0, 1 / dim, (BUCKETS, dim)).astype(np.float32)
