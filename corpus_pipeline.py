@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from basketflow.llm.bpe import bpe_round_trip
+from basketflow.llm.bpe import bpe_checked
 from basketflow.llm.decontaminate import benchmark_passages
 from basketflow.llm.language import identify_language, train_language_model
 from basketflow.llm.quality import KEEP_SCORE, MAX_DOCUMENTS, quality_score, train_quality_model
@@ -55,8 +55,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text again."""
-    done = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), bpe_round_trip(F.col("text"), vocabulary("byte_bpe_50k.json")).alias("bpe"))
-    return done.select("doc_id", "bpe.ids", F.size("bpe.ids").alias("n_tokens"), (F.col("bpe.text") == F.col("text")).alias("decodes"))
+    done = docs.select("doc_id", bpe_checked(F.col("text"), vocabulary("byte_bpe_50k.json")).alias("bpe"))
+    return done.select("doc_id", "bpe.ids", F.size("bpe.ids").alias("n_tokens"), "bpe.decodes")
 
 
 STAGES = [
