@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from basketflow.operators import features, profiles
 from basketflow.params import SCORING_WINDOWS, TRAINING_WINDOWS, Windows
-from basketflow.plans import inputs, sinks
-from basketflow.session import new_work_dir
+from basketflow.plans import inputs, refresh
 from basketflow.schemas import MODEL_INPUTS
 
 BACKTEST_SHIFTS = [0, 30, 60, 90, 120, 150, 180]
@@ -16,7 +15,7 @@ BACKTEST_SHIFTS = [0, 30, 60, 90, 120, 150, 180]
 def customer_features_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cutoff-anchored feature table with the default (60, 30) window, written over the stored table."""
     feats = features.customer_features(inputs.warehouse(spark, data_dir), SCORING_WINDOWS)
-    return sinks.overwrite_table(feats, new_work_dir(spark, "customer-features"))
+    return inputs.stored_tables(spark, data_dir).replace(refresh.FEATURES, feats)
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +26,7 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored feature table plus the label counted forward from the cutoff, written over the stored table."""
     labelled = features.stored_training_set(inputs.warehouse(spark, data_dir), SCORING_WINDOWS)
-    return sinks.overwrite_table(labelled, new_work_dir(spark, "customer-ml-dataset"))
+    return inputs.stored_tables(spark, data_dir).replace(refresh.DATASET, labelled)
 
 
 def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from basketflow.operators.scores import dedup_scores
 from basketflow.schemas import WAREHOUSE_COLUMNS
-from basketflow.session import new_work_dir
+from basketflow.session import checkpoint_root, new_work_dir
+from basketflow.sources.stored import StoredTables
 from basketflow.sources.tables import read_retail_lines, read_table, table_path
 
 # Warehouse tables this process has loaded, by source table identity.
@@ -56,3 +59,8 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score history with retried writes collapsed to one score per run and customer."""
     return dedup_scores(read_table(spark, data_dir, "score_history"))
+
+
+def stored_tables(spark: SparkSession, data_dir: str) -> StoredTables:
+    """The stored tables kept for one source folder, always in the same place of the shared folder."""
+    return StoredTables(spark, f"{checkpoint_root(spark)}/basketflow/tables/{hashlib.md5(data_dir.rstrip('/').encode()).hexdigest()}")

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from basketflow.operators import cleaning, history, marts, orders, quality
-from basketflow.plans import inputs, sinks
-from basketflow.session import new_work_dir
+from basketflow.plans import inputs, refresh
 
 
 def staging_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +26,7 @@ def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_lines_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines the business rule drops, with the first rule broken, written to a quarantine table."""
     rejected = cleaning.rejected_lines(inputs.lines(spark, data_dir))
-    return sinks.overwrite_table(rejected, new_work_dir(spark, "quarantine"), ("extract_id",))
+    return inputs.stored_tables(spark, data_dir).replace("rejected_lines", rejected, ("extract_id",))
 
 
 def customer_net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,11 +82,7 @@ def load_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales from the warehouse lines of a full load, written over the mart, ordered by date."""
     mart = marts.daily_sales(inputs.warehouse(spark, data_dir))
-    stored = sinks.overwrite_table(
-        mart.withColumn("order_month", F.date_format("order_date", "yyyy-MM")),
-        new_work_dir(spark, "sales-daily"), ("order_month",),
-    )
-    return stored.drop("order_month").orderBy("order_date")
+    return inputs.stored_tables(spark, data_dir).replace(refresh.MART, mart).orderBy("order_date")
 
 
 def approx_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:

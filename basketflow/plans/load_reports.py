@@ -8,6 +8,7 @@ from basketflow.plans import inputs
 from basketflow.plans.load import (
     LoadStore, compaction_report, lines_missing_after_replay as missing_lines, replayed_warehouse, touched_days_refresh,
 )
+from basketflow.plans.refresh import replay_refreshes
 from basketflow.plans.replay import replay_in_bulk
 from basketflow.session import new_work_dir
 
@@ -48,3 +49,8 @@ def warehouse_compaction_report(spark: SparkSession, data_dir: str) -> DataFrame
     store = LoadStore(new_work_dir(spark, "replay"))
     replay_in_bulk(spark, inputs.lines(spark, data_dir), store, REPLAY_JOB)
     return compaction_report(spark, store, REPLAY_JOB)
+
+
+def stored_tables_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh warehouse, mart, features and labelled dataset twice in their places; what a later job finds by name."""
+    return replay_refreshes(spark, inputs.lines(spark, data_dir), inputs.stored_tables(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Table writes shared by the jobs: full overwrite, per-partition overwrite and keyed merge."""
+"""Table writes shared by the jobs: per-partition overwrite and keyed merge."""
 
 from __future__ import annotations
 
@@ -11,21 +11,6 @@ def _read_back(df: DataFrame, path: str) -> DataFrame:
     return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in df.schema.fields])
 
 
-def overwrite_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Publish ``df`` as a new version of a table at the fresh folder ``path``; return the stored rows.
-
-    A full refresh never deletes the previous version: the writer refuses an
-    existing folder, and readers are pointed at the new one.
-    """
-    if partition_by:
-        df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return _read_back(df, path)
-
-
 def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> DataFrame:
     """Replace only the partitions ``df`` holds (a retried run rewrites its own rows)."""
     (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
