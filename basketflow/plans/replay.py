@@ -13,9 +13,12 @@ run from two facts:
   watermark ``w`` stages, and whether those lines were already loaded, can be
   read from kept lines at or after ``w``'s minute.
 
-Kept lines are written once (partitioned by month, so each incremental run
-reads only recent months); each run is then one small aggregation.  The
-warehouse, mart and ledger are written at the end, the ledger last, so an
+Which runs are full follows from the deliveries alone, and so do nearly all
+watermarks: a run's watermark lies in the latest minute with a kept line.  Kept
+lines are written once and then read a fixed number of times, however many
+deliveries there are: each line's first delivery gives what every full run
+loads, and each copy meets only the incremental runs whose watermark it reaches.
+The warehouse, mart and ledger are written at the end, the ledger last, so an
 interrupted replay simply runs again.
 """
 
@@ -23,6 +26,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -54,13 +58,109 @@ def _delivery_facts(lines: DataFrame, period_days: int) -> list[dict]:
 NO_WATERMARK = dt.datetime(1, 1, 1)
 
 
-def _wm_lookup(used: dict[int, dt.datetime]) -> Column:
-    """Watermark each incremental run of the current epoch used, looked up by delivery id."""
-    return F.element_at(_map(used), F.col("extract_id"))
+@dataclass
+class Run:
+    """One delivery's run: what it works with and what came out."""
+
+    extract_id: int
+    boundary: dt.datetime | None
+    full: bool
+    failed: bool
+    epoch: int | None  # delivery of the last successful full run, this one included
+    used: dt.datetime | None = None  # watermark that it starts from
+    watermark: dt.datetime | None = None
+    staged: int = 0
+    inserted: int = 0
+
+
+def _planned_runs(facts: list[dict]) -> list[Run]:
+    """Which deliveries are loaded in full and which runs fail, in order."""
+    runs: list[Run] = []
+    for f in facts:
+        last = runs[-1] if runs else None
+        full = last is None or last.failed or (last.boundary is not None and f["added_to_window"])
+        failed = full and f["null_in_snapshot"]
+        epoch = f["extract_id"] if full else last.epoch
+        runs.append(Run(f["extract_id"], f["boundary"], full, failed, None if failed else epoch))
+    return runs
+
+
+def _minute(w: dt.datetime | None) -> str:
+    return "" if w is None else w.isoformat(sep=" ")[:16]
+
+
+def _set_watermarks(kept: DataFrame, runs: list[Run]) -> None:
+    """The latest line time after each run: of every line in the latest minute its earliest copy that was staged.
+
+    Copies of a line share their minute. Only when a run starts in the minute that it also ends in does
+    it matter which of them reach its watermark; such runs are looked up one by one.
+    """
+    newest = {r["extract_id"]: r["minute"] for r in kept.groupBy("extract_id").agg(F.max("minute").alias("minute")).collect()}
+    top, tops = "", []
+    for run in runs:
+        top = max(top, newest.get(run.extract_id, ""))
+        tops.append((run.extract_id, top))
+    spark = kept.sparkSession
+    wanted = F.broadcast(spark.createDataFrame(tops, "run bigint, minute string"))  # one row for each delivery
+    ends = (
+        kept.join(wanted, "minute").where(F.col("extract_id") <= F.col("run"))
+        .groupBy("run", "row_hash").agg(F.min("invoicedate").alias("earliest"))
+        .groupBy("run").agg(F.max("earliest").alias("watermark"))
+    )
+    closed = {r["run"]: r["watermark"] for r in ends.collect()}
+    watermark = None
+    for run, (_, minute) in zip(runs, tops):
+        run.used = None if run.full else watermark
+        if run.used is not None and _minute(run.used) == minute:
+            in_minute = kept.where((F.col("invoice_month") == minute[:7]) & (F.col("minute") == minute))
+            reached = in_minute.where((F.col("extract_id") <= run.extract_id) & (F.col("invoicedate") >= ts_literal(run.used)))
+            watermark = reached.groupBy("row_hash").agg(F.min("invoicedate").alias("earliest")).agg(F.max("earliest")).first()[0]
+        else:
+            watermark = closed.get(run.extract_id)
+        run.watermark = watermark
 
 
-def _minute_floor(w: dt.datetime) -> dt.datetime:
-    return w.replace(second=0, microsecond=0)
+def _count_full_runs(kept: DataFrame, runs: list[Run]) -> None:
+    """A full run loads every line that it or an earlier delivery was the first to carry."""
+    first = kept.groupBy("row_hash").agg(F.min("extract_id").alias("first")).groupBy("first").count()
+    lines_of = {r["first"]: r["count"] for r in first.collect()}
+    total = 0
+    for run in runs:
+        total += lines_of.get(run.extract_id, 0)
+        if run.full:
+            run.staged = run.inserted = total
+
+
+def _count_incremental_runs(kept: DataFrame, runs: list[Run]) -> None:
+    """What each incremental run stages, and how much of it the warehouse lacks.
+
+    A copy takes part in the runs from its delivery on whose watermark lies in its minute or before:
+    as watermarks move on with the deliveries, that is mostly one.
+    """
+    incremental = [r for r in runs if not r.full]
+    if not incremental:
+        return
+    choices = F.array(*[
+        F.struct(F.lit(r.extract_id).cast("bigint").alias("run"), F.lit(r.epoch).cast("bigint").alias("epoch"),
+                 F.lit(_minute(r.used)).alias("minute"), ts_literal(r.used or NO_WATERMARK).alias("used"))
+        for r in incremental
+    ])
+    ts, e = F.col("invoicedate"), F.col("extract_id")
+    own = _wm_lookup({r.extract_id: r.used or NO_WATERMARK for r in incremental})
+    copies = kept.select("row_hash", "invoicedate", "extract_id", F.coalesce(ts >= own, F.lit(False)).alias("reached"), F.explode(
+        F.filter(choices, lambda x: (x["run"] >= e) & (x["minute"] <= F.col("minute")))).alias("r"))
+    loaded = (e <= F.col("r.epoch")) | ((e < F.col("r.run")) & F.col("reached"))
+    per_line = copies.groupBy(F.col("r.run").alias("run"), "row_hash").agg(F.bool_or(ts >= F.col("r.used")).alias("staged"), F.bool_or(loaded).alias("loaded"))
+    counts = per_line.where("staged").groupBy("run").agg(F.count("*").alias("staged"), F.count_if(~F.col("loaded")).alias("inserted"))
+    found = {r["run"]: r for r in counts.collect()}
+    for run in incremental:
+        if run.extract_id in found:
+            run.staged, run.inserted = found[run.extract_id]["staged"], found[run.extract_id]["inserted"]
+
+
+def _wm_lookup(used: dict[int, dt.datetime]) -> Column:
+    """Watermark that the incremental run of a line's delivery used."""
+    return F.element_at(_map(used), F.col("extract_id"))
 
 
 def replay_in_bulk(
@@ -75,81 +175,41 @@ def replay_in_bulk(
         # Go on from the saved state: only deliveries that came since are loaded, one by one.
         return replay_deliveries(spark, lines, store, job_name)
 
-    facts = _delivery_facts(lines, period_days)
+    started = _now()
+    runs = _planned_runs(_delivery_facts(lines, period_days))
     kept_path = f"{store.root}/kept_lines-{uuid.uuid4().hex[:12]}"
     kept = cleaning.clean_kept_lines(lines, carry=("extract_id",)).where(F.col("invoicedate").isNotNull())
-    (kept.withColumn("invoice_month", time_text(F.col("invoicedate"), 7))
+    (kept.withColumn("invoice_month", time_text(F.col("invoicedate"), 7)).withColumn("minute", time_text(F.col("invoicedate"), 16))
      .hint("rebalance", "invoice_month").write.mode("errorifexists").partitionBy("invoice_month").parquet(kept_path))
-    kept = spark.read.parquet(kept_path)
-    ts, e = F.col("invoicedate"), F.col("extract_id")
-
-    ledger_rows: list[dict] = []
-    state = None  # (boundary, watermark, warehouse_rows)
-    epoch = epoch_run = None  # delivery and run id of the last successful full run
-    used: dict[int, dt.datetime] = {}
-    failed_before = False
-    last_success = None
-    for i, f in enumerate(facts):
-        n = f["extract_id"]
-        started = _now()
-        full = state is None or failed_before or (state[0] is not None and f["added_to_window"])
-        row = {"run_id": i + 1, "job_name": job_name, "extract_id": n, "started_at": started,
-               "mode": "full" if full else "incremental", "historical_hash": None, "error_message": None}
-        if full and f["null_in_snapshot"]:
-            failed_before = True
-            ledger_rows.append({**row, "status": "failed", "finished_at": _now(), "watermark_value": None,
-                                "boundary_date": None, "rows_in_stg": None, "rows_loaded_to_dwh": None,
-                                "rows_skipped_in_dwh": None, "warehouse_version": None, "warehouse_rows": None,
-                                "watermark_used": None, "error_message": "quality gate failed: null_invoicedate"})
+    good = [r for r in runs if not r.failed]
+    if good:
+        kept = spark.read.parquet(kept_path)
+        _set_watermarks(kept, good)
+        _count_full_runs(kept, good)
+        _count_incremental_runs(kept, good)
+
+    run_of = {r.extract_id: i + 1 for i, r in enumerate(runs)}
+    ledger_rows, stored = [], 0
+    for run in runs:
+        row = {**dict.fromkeys(LEDGER_SCHEMA.names), "run_id": run_of[run.extract_id], "job_name": job_name, "extract_id": run.extract_id,
+               "started_at": started, "finished_at": _now(), "mode": "full" if run.full else "incremental"}
+        if run.failed:
+            ledger_rows.append({**row, "status": "failed", "error_message": "quality gate failed: null_invoicedate"})
             continue
-        if full:
-            per_line = kept.where(e <= n).groupBy("row_hash").agg(F.min("invoicedate").alias("surv"))
-            r = per_line.agg(F.count(F.lit(1)).alias("staged"), F.max("surv").alias("wm")).first()
-            staged, inserted, wm_new = r["staged"], r["staged"], r["wm"]
-            epoch, epoch_run, used, wh_rows, wm_used = n, i + 1, {}, r["staged"], None
-        else:
-            w = state[1]
-            scope = kept.where(e <= n)
-            if w is not None:
-                scope = scope.where((F.col("invoice_month") >= w.strftime("%Y-%m")) & (ts >= ts_literal(_minute_floor(w))))
-            at_w = F.lit(True) if w is None else ts >= ts_literal(w)
-            # Rows in scope lie at or after the watermark's minute, so an earlier run whose
-            # watermark is older than that minute staged them; only runs whose watermark
-            # falls in the same minute need the comparison.
-            floor = NO_WATERMARK if w is None else _minute_floor(w)
-            close = {k: v for k, v in used.items() if v >= floor}
-            reached = F.coalesce(ts >= _wm_lookup(close), F.lit(True)) if close else F.lit(True)
-            seen = (e <= F.lit(epoch)) | ((e > F.lit(epoch)) & (e < F.lit(n)) & reached)
-            per_line = scope.groupBy("row_hash").agg(
-                F.bool_or(at_w).alias("staged"),
-                F.min(F.when(at_w, ts)).alias("surv"),
-                F.bool_or(F.coalesce(seen, F.lit(False))).alias("seen"),
-            )
-            r = per_line.agg(
-                F.count_if("staged").alias("staged"),
-                F.max("surv").alias("wm"),
-                F.count_if(F.col("staged") & ~F.col("seen")).alias("inserted"),
-            ).first()
-            staged, inserted = r["staged"], r["inserted"]
-            wm_new = r["wm"] if r["wm"] is not None else w
-            used[n] = w if w is not None else NO_WATERMARK
-            wm_used, wh_rows = w, state[2] + inserted
-        state = (f["boundary"], wm_new, wh_rows)
-        last_success = n
-        ledger_rows.append({**row, "status": "success", "finished_at": _now(), "watermark_value": wm_new,
-                            "boundary_date": f["boundary"], "rows_in_stg": staged, "rows_loaded_to_dwh": inserted,
-                            "rows_skipped_in_dwh": staged - inserted, "warehouse_version": epoch_run,
-                            "warehouse_rows": wh_rows, "watermark_used": wm_used})
-
-    if last_success is not None:
-        run_of = {r["extract_id"]: r["run_id"] for r in ledger_rows}
-        final = _final_warehouse(kept, epoch, last_success, used, run_of)
-        _write_warehouse(final, store.warehouse(epoch_run), run_id=None)
-        warehouse = spark.read.parquet(store.warehouse(epoch_run))
-        _write_mart(marts.daily_sales(warehouse), store.mart, epoch_run)
-        last = next(r for r in reversed(ledger_rows) if r["status"] == "success")
-        snapshot = lines.where(F.col("extract_id") <= last_success)
-        last["historical_hash"] = _window_hashes(snapshot, None, last["boundary_date"], period_days)[1]
+        stored = run.inserted if run.full else stored + run.inserted
+        ledger_rows.append({**row, "status": "success", "watermark_value": run.watermark, "boundary_date": run.boundary,
+                            "rows_in_stg": run.staged, "rows_loaded_to_dwh": run.inserted, "rows_skipped_in_dwh": run.staged - run.inserted,
+                            "warehouse_version": run_of[run.epoch], "warehouse_rows": stored, "watermark_used": run.used})
+
+    if good:
+        last = good[-1]
+        used = {r.extract_id: r.used or NO_WATERMARK for r in good if r.epoch == last.epoch and not r.full}
+        final = _final_warehouse(kept, last.epoch, last.extract_id, used, run_of)
+        path = store.warehouse(run_of[last.epoch])
+        _write_warehouse(final, path, run_id=None)
+        _write_mart(marts.daily_sales(spark.read.parquet(path)), store.mart, run_of[last.epoch])
+        snapshot = lines.where(F.col("extract_id") <= last.extract_id)
+        ledger_rows[len(good) - 1]["historical_hash"] = _window_hashes(snapshot, None, last.boundary, period_days)[1]
     spark.createDataFrame(ledger_rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(store.ledger)
     return replay_report(spark, store, job_name)
 
