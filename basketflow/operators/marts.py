@@ -24,11 +24,6 @@ def daily_sales(warehouse: DataFrame) -> DataFrame:
     )
 
 
-def touched_days(new_lines: DataFrame) -> DataFrame:
-    """Distinct calendar days of newly inserted warehouse lines."""
-    return new_lines.select(F.to_date("invoicedate").alias("order_date")).distinct()
-
-
 def refresh_touched_days(warehouse_after: DataFrame, days: list) -> DataFrame:
     """Mart rows for ``days`` only, recomputed from the warehouse after the load.
 

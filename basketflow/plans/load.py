@@ -2,7 +2,7 @@
 
 Storage layout below one store folder (on the shared file system):
 
-* ``staging/run=<id>``             staged lines of one run (unrounded), overwritten on retry
+* ``run_ids/<job>``                the run ids taken so far, one empty file each
 * ``warehouse/version=<v>``        warehouse lines, partitioned by ``load_run`` and ``invoice_month``;
                                    a full load starts a new version, incremental loads add ``load_run``
                                    partitions to it; only runs recorded as successful are read
@@ -33,6 +33,7 @@ from basketflow.operators import cleaning, marts, quality
 from basketflow.operators.history import cumulative_boundaries, per_delivery_summary
 from basketflow.params import HISTORY_PERIOD_DAYS
 from basketflow.schemas import WAREHOUSE_COLUMNS
+from basketflow.sources.stored import claim_number
 
 GATE_FAILED = "quality gate failed"
 
@@ -71,9 +72,6 @@ class LoadStore:
     def mart(self) -> str:
         return f"{self.root}/sales_daily"
 
-    def staging(self, run_id: int) -> str:
-        return f"{self.root}/staging/run={run_id}"
-
     def warehouse(self, version: int) -> str:
         return f"{self.root}/warehouse/version={version}"
 
@@ -250,31 +248,29 @@ def run_load(
     window before the saved boundary differs from the saved one; otherwise
     incremental from the saved watermark (inclusive).  The quality gate runs on
     the staged lines before any warehouse or mart write; a full run replaces the
-    warehouse (as a new version) only after it passes.  The ledger row is last.
+    warehouse (as a new version) only after it passes.  The run claims its id and
+    records its start before it reads anything of the source, so every failure
+    leaves a row; the row with the new state is last.
 
     ``state``/``next_run_id`` may be passed by a caller that already holds the
     ledger state, and ``boundary`` (the snapshot's latest line time) by one that
     knows it; otherwise both are read.  Returns the run report and the new state.
     """
-    started = _now()
     if next_run_id is None:
         state, next_run_id = load_state(spark, store, job_name)
-    run_id = next_run_id
-    if boundary is None:
-        boundary = snapshot.agg(F.max("invoicedate").alias("b")).first()["b"]
-    old_edge = None if (force_full or state is None) else state.boundary
-    old_hash, new_hash = _window_hashes(snapshot, old_edge, boundary, period_days)
-    full = force_full or state is None or old_hash != state.window_hash
-    watermark = None if full else state.watermark
-    mode = "full" if full else "incremental"
-
-    base = {
-        **dict.fromkeys(LEDGER_SCHEMA.names), "run_id": run_id, "job_name": job_name, "extract_id": extract_id,
-        "started_at": started, "mode": mode,
-    }
+    run_id = claim_number(spark, f"{store.root}/run_ids/{job_name}", above=next_run_id - 1)
+    base = {**dict.fromkeys(LEDGER_SCHEMA.names), "run_id": run_id, "job_name": job_name, "extract_id": extract_id, "started_at": _now()}
     _append_ledger(spark, store, {**base, "status": "running"})
-    staged = cleaning.staging_clean(snapshot, watermark).persist(StorageLevel.MEMORY_AND_DISK)
+    staged = None
     try:
+        if boundary is None:
+            boundary = snapshot.agg(F.max("invoicedate").alias("b")).first()["b"]
+        old_edge = None if (force_full or state is None) else state.boundary
+        old_hash, new_hash = _window_hashes(snapshot, old_edge, boundary, period_days)
+        full = force_full or state is None or old_hash != state.window_hash
+        watermark = None if full else state.watermark
+        mode = base["mode"] = "full" if full else "incremental"
+        staged = cleaning.staging_clean(snapshot, watermark).persist(StorageLevel.MEMORY_AND_DISK)
         failed, rows_staged, latest = _gate_and_stats(staged)
         if failed:
             detail = ", ".join(f"{name}={count}" for name, count in failed)
@@ -329,7 +325,8 @@ def run_load(
         _append_ledger(spark, store, {**base, "status": "failed", "finished_at": _now(), "error_message": f"{type(exc).__name__}: {exc}"[:2000]})
         raise
     finally:
-        staged.unpersist()
+        if staged is not None:
+            staged.unpersist()
 
 
 def full_load(spark: SparkSession, lines: DataFrame, store: LoadStore, job_name: str = "retail_lines_full_load") -> DataFrame:

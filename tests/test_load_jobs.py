@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketflow.operators.cleaning import warehouse_lines
-from basketflow.plans.load import LoadStore, load_state, read_mart, read_warehouse, replay_deliveries, run_load
+from basketflow.plans.load import LoadStore, load_state, read_ledger, read_mart, read_warehouse, replay_deliveries, run_load
 from basketflow.plans.replay import replay_in_bulk
 from basketflow.session import checkpoint_root
 from basketflow.sources.tables import read_retail_lines
@@ -146,3 +146,13 @@ def test_session_zone_does_not_change_lines(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert len(hashes["UTC"]) == 2 and hashes["UTC"] == hashes["Europe/London"]
+
+
+def test_a_source_that_breaks_at_once_leaves_a_failed_run(spark):
+    store = _store(spark)
+    broken = raw_lines(spark, BASE).withColumn("invoicedate", F.raise_error(F.lit("source is gone")).cast("timestamp_ntz"))
+    with pytest.raises(Exception, match="source is gone"):
+        run_load(spark, broken, store)
+    run_load(spark, raw_lines(spark, BASE), store)
+    rows = {(r["run_id"], r["status"]) for r in read_ledger(spark, store).collect()}
+    assert rows == {(1, "running"), (1, "failed"), (2, "running"), (2, "success")}
