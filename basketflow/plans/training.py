@@ -18,7 +18,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, Row, SparkSession, functions as F, types as T
 
 from basketflow.functions.timecalc import ts_literal
 from basketflow.operators import features, profiles, scores
@@ -175,6 +175,16 @@ def train_repeat_model(
     return report, trained, entry
 
 
+def newest_saved_model(spark: SparkSession, store: str, model_name: str = DEFAULT_MODEL_NAME) -> Row:
+    """Registry row of the latest model that passed the gate and was saved in ``store``; none raises."""
+    saved = spark.read.schema(REGISTRY_SCHEMA).parquet(f"{store}/model_registry").where(
+        (F.col("model_name") == model_name) & F.startswith("model_path", F.lit(f"{store}/models/")))
+    newest = saved.orderBy(F.desc("model_version")).first()
+    if newest is None:
+        raise LookupError(f"no model {model_name!r} has passed the gate: nothing to score with")
+    return newest
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
