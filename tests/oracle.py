@@ -12,6 +12,7 @@ import pandas as pd
 
 TABLES = [
     "retail_lines", "load_runs", "model_registry", "feature_baselines", "score_history", "landed_files",
+    "documents", "benchmark",
 ]
 
 
