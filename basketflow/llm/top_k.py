@@ -23,6 +23,8 @@ PIVOTS = 32
 PIVOT_SAMPLE = 2_000
 #: Queries that one pass over the index answers.
 QUERIES = 4_096
+#: Rounding of a bound, in squares of the longest vector: distances near zero lose half their digits.
+ROUNDING = 1e-6
 #: Vectors looked at in one step outwards.
 RING = 1_024
 
@@ -55,7 +57,7 @@ def search_rings(ids: np.ndarray, vectors: np.ndarray, pivot: np.ndarray, distan
             rings.append(((length + longest**2 - gap**2) / 2, a, b))  # no score of the ring is above this
     best_ids, best = np.zeros(0, np.int64), np.zeros(0)
     for bound, a, b in sorted(rings, reverse=True):
-        if len(best) == k and bound < best[-1] - 0.5:  # scores are whole numbers: half a unit covers rounding
+        if len(best) == k and bound < best[-1] - 0.5 - ROUNDING * longest**2:
             break
         own = ids[a:b] != query_id
         best_ids, best = np.r_[best_ids, ids[a:b][own]], np.r_[best, (vectors[a:b] @ query)[own]]

@@ -135,3 +135,15 @@ def test_vectors_with_non_finite_components_are_no_neighbours(spark, tmp_path):
         spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/{name}/embeddings.parquet")
         found.append({tuple(r) for r in nearest_vectors(spark, f"{tmp_path}/{name}").collect()})
     assert found[0] == found[1] and len(found[0]) == 20
+
+
+def test_a_very_large_component_changes_no_other_neighbours(spark):
+    rng = np.random.default_rng(8)
+    vectors = rng.integers(-256, 256, (3000, 16)).astype(float)
+    vectors[17, 3] = 256e9
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>")
+    got = {(r["query_id"], r["rank"]): (r["id"], r["score"]) for r in top_k_inner_product(table, table.where("id % 50 = 0"), 5).collect()}
+    for q in range(0, 3000, 50):
+        scores = vectors @ vectors[q]
+        order = [i for i in np.lexsort((np.arange(3000), -scores)) if i != q][:5]
+        assert [got[q, r + 1] for r in range(5)] == [(i, int(scores[i])) for i in order]
