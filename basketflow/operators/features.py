@@ -113,6 +113,11 @@ def customer_features(
     )
     joined = per_customer.join(line_level, "customerid").join(gaps, "customerid", "left")
     anchor = ts_literal(a.cutoff if recency_to == "cutoff" else a.max_time)
+    return joined.select("customerid", *feature_columns(ts_literal(a.cutoff), anchor, stored_types))
+
+
+def feature_columns(cutoff: Column, recency_to: Column, stored_types: bool) -> list[Column]:
+    """The fifteen features from a customer's aggregates: sums and counts ``f1`` to ``f13``, gaps, first and last times."""
     f1, f2, f12 = F.col("f1"), F.col("f2"), F.col("f12")
     gap_n = F.coalesce(F.col("gap_n"), F.lit(0))
     gap_sum = F.coalesce(F.col("gap_sum"), F.lit(0))
@@ -126,8 +131,7 @@ def customer_features(
         avg_gap = F.when(gap_n > 0, gap_sum.cast("double") / gap_n).otherwise(F.lit(0.0))
         avg_life = F.col("f13").cast("double") / f12
         ratio = f2.cast("double") / f1
-    return joined.select(
-        "customerid",
+    return [
         f1.cast("int").alias("orders_count_30"),
         f2.cast("int").alias("orders_count_7"),
         F.col("f3").cast("decimal(14,2)").alias("total_spent_30"),
@@ -135,15 +139,15 @@ def customer_features(
         F.col("f5").cast("int").alias("unique_products_30"),
         F.col("f6").cast("int").alias("active_days_30"),
         F.coalesce(F.col("f7"), F.lit(0)).cast("int").alias("active_days_7"),
-        whole_days(F.col("last_w"), anchor).cast("int").alias("days_since_last_order"),
+        whole_days(F.col("last_w"), recency_to).cast("int").alias("days_since_last_order"),
         F.coalesce(F.col("f9"), F.lit(0.0)).cast("decimal(14,2)").alias("std_order_value"),
         avg_gap.alias("avg_days_between_orders"),
-        whole_days(F.col("first_life"), ts_literal(a.cutoff)).cast("int").alias("customer_lifetime_days"),
+        whole_days(F.col("first_life"), cutoff).cast("int").alias("customer_lifetime_days"),
         f12.cast("int").alias("total_orders_count"),
         F.col("f13").cast("decimal(14,2)").alias("total_spent_lifetime"),
         avg_life.alias("avg_order_lifetime"),
         ratio.alias("order_frequency_ratio"),
-    )
+    ]
 
 
 def buyers_between(warehouse: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:

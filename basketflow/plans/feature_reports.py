@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from basketflow.operators import features, profiles
-from basketflow.params import SCORING_WINDOWS, TRAINING_WINDOWS, Windows
+from basketflow.operators import feature_history, features, profiles
+from basketflow.params import OUTCOME_HORIZON_DAYS, SCORING_WINDOWS, TRAINING_WINDOWS, Windows
 from basketflow.plans import inputs, refresh
 from basketflow.schemas import MODEL_INPUTS
+from basketflow.session import new_work_dir
 
 BACKTEST_SHIFTS = [0, 30, 60, 90, 120, 150, 180]
 
@@ -29,6 +32,23 @@ def stored_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.stored_tables(spark, data_dir).replace(refresh.DATASET, labelled)
 
 
+def monthly_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled rows for the start of every month, with features from what had been delivered by then.
+
+    A month counts once the 30 days of its label have passed.
+    """
+    warehouse = inputs.warehouse(spark, data_dir)
+    first, last = warehouse.agg(F.min("invoicedate"), F.max("invoicedate")).first()
+    month = dt.timedelta(days=OUTCOME_HORIZON_DAYS)
+    periods = [feature_history.Period(n, at - month, at, at) for n, at in enumerate(feature_history.month_starts(first, last and last - month))]
+    # Three aggregations read the versions, so they are stored once.
+    path = new_work_dir(spark, "line-versions")
+    feature_history.line_versions(inputs.lines(spark, data_dir)).write.parquet(path)
+    feats = feature_history.features_by_period(spark.read.parquet(path), periods)
+    labelled = feature_history.label_by_period(feats, warehouse, periods, OUTCOME_HORIZON_DAYS)
+    return labelled.select(F.col("cutoff").alias("anchor"), "customerid", *[c for c in labelled.columns if c not in ("period_id", "cutoff", "customerid")])
+
+
 def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring rows over the most recent feature window."""
     return features.scoring_set(inputs.warehouse(spark, data_dir), SCORING_WINDOWS)
