@@ -1,24 +1,8 @@
-"""Snapshot-file manifest: digests of landed files and change detection per source."""
+"""Snapshot-file manifest: change detection per source."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
-
-
-def file_digests(spark: SparkSession, path: str, source_name: str) -> DataFrame:
-    """Digest every file under ``path`` in parallel (``binaryFile`` + ``sha2``).
-
-    Returns manifest rows: file name, landing (modification) time, size and
-    SHA-256.  Each file is read by one task; files are not split.
-    """
-    files = spark.read.format("binaryFile").load(path)
-    return files.select(
-        F.lit(source_name).alias("source_name"),
-        F.element_at(F.split("path", "/"), -1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-        F.col("length").alias("byte_size"),
-        F.sha2("content", 256).alias("sha256"),
-    )
+from pyspark.sql import DataFrame, Window, functions as F
 
 
 def classify_landed_files(landed: DataFrame) -> DataFrame:
