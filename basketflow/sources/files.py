@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pandas as pd
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 #: Bytes of a file that a task holds at a time.
@@ -21,6 +21,12 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{scheme}:///{quote(rest.lstrip('/'))}" if scheme == "file" else quote(path, safe=":/@") if colon else f"file://{quote(path)}")
 
 
+def open_file(path: str) -> NativeFile:
+    """The file at ``path``, to read from any place in it."""
+    system, place = _open(path)
+    return system.open_input_file(place)
+
+
 def _pieces(path: str) -> Iterator[bytes]:
     system, place = _open(path)
     with system.open_input_stream(place, compression=None) as source:

@@ -1,24 +1,26 @@
 """Spreadsheet workbooks (``.xlsx``): first sheet read inside tasks, one task per file.
 
 No Excel library is needed: a workbook is a zip of XML parts.  The task reads
-the workbook part list, the shared strings and the first sheet, and returns
-the cells of every row as text keyed by the header row, so the driver only
-sees file paths.
+the workbook part list, the shared strings and the first sheet as a stream, and
+returns the cells of every row as text keyed by the header row, so the driver
+only sees file paths.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import io
 import re
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
+from typing import BinaryIO
 from xml.etree import ElementTree as ET
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from basketflow.sources.delimited import Conformed, conform_text_columns
+from basketflow.sources.files import list_files, open_file
 
 NS = {
     "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
@@ -26,6 +28,8 @@ NS = {
     "rel": "http://schemas.openxmlformats.org/package/2006/relationships",
 }
 EXCEL_EPOCH = dt.datetime(1899, 12, 30)
+#: Rows of a sheet that a task hands on together.
+BATCH_ROWS = 10_000
 
 
 def _col_index(ref: str) -> int:
@@ -40,9 +44,25 @@ def _text(node) -> str:
     return "".join(t.text or "" for t in node.iter(f"{{{NS['m']}}}t"))
 
 
-def first_sheet_rows(content: bytes) -> list[list[str | None]]:
-    """Cell texts of the first worksheet, row by row (missing cells are None)."""
-    with zipfile.ZipFile(io.BytesIO(content)) as z:
+def _elements(part: BinaryIO, tag: str) -> Iterator[ET.Element]:
+    """The elements called ``tag`` one by one; each is dropped before the next is read."""
+    above: list[ET.Element] = []
+    for event, element in ET.iterparse(part, events=("start", "end")):
+        if event == "start":
+            above.append(element)
+            continue
+        above.pop()
+        if element.tag == f"{{{NS['m']}}}{tag}":
+            yield element
+            above[-1].clear()
+
+
+def first_sheet_rows(workbook: BinaryIO) -> Iterator[list[str | None]]:
+    """Cell texts of the first worksheet, row by row (missing cells are None).
+
+    The sheet is read as a stream; only the workbook's table of shared texts is held.
+    """
+    with zipfile.ZipFile(workbook) as z:
         wb = ET.fromstring(z.read("xl/workbook.xml"))
         first = wb.find("m:sheets/m:sheet", NS)
         rid = first.get(f"{{{NS['r']}}}id")
@@ -51,48 +71,46 @@ def first_sheet_rows(content: bytes) -> list[list[str | None]]:
         sheet_path = target.lstrip("/") if target.startswith("/") else f"xl/{target}"
         shared = []
         if "xl/sharedStrings.xml" in z.namelist():
-            sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in sst.findall("m:si", NS)]
-        sheet = ET.fromstring(z.read(sheet_path))
-    rows = []
-    for row in sheet.iter(f"{{{NS['m']}}}row"):
-        cells: dict[int, str | None] = {}
-        for c in row.findall("m:c", NS):
-            kind = c.get("t")
-            v = c.find("m:v", NS)
-            if kind == "inlineStr":
-                value = _text(c.find("m:is", NS))
-            elif kind == "s":
-                value = shared[int(v.text)]
-            elif v is None:
-                value = None
-            else:
-                value = v.text
-            cells[_col_index(c.get("r"))] = value
-        width = max(cells) + 1 if cells else 0
-        rows.append([cells.get(i) for i in range(width)])
-    return rows
+            with z.open("xl/sharedStrings.xml") as part:
+                shared = [_text(si) for si in _elements(part, "si")]
+        with z.open(sheet_path) as part:
+            for row in _elements(part, "row"):
+                yield _cell_texts(row, shared)
+
+
+def _cell_texts(row: ET.Element, shared: list[str]) -> list[str | None]:
+    cells: dict[int, str | None] = {}
+    for c in row.findall("m:c", NS):
+        kind = c.get("t")
+        v = c.find("m:v", NS)
+        if kind == "inlineStr":
+            value = _text(c.find("m:is", NS))
+        elif kind == "s":
+            value = shared[int(v.text)]
+        elif v is None:
+            value = None
+        else:
+            value = v.text
+        cells[_col_index(c.get("r"))] = value
+    return [cells.get(i) for i in range(max(cells) + 1 if cells else 0)]
 
 
 def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            rows = first_sheet_rows(bytes(content))
-            if len(rows) < 2:
+    for path in (path for batch in batches for path in batch["path"]):
+        with open_file(path) as workbook:
+            rows = first_sheet_rows(workbook)
+            header = [h if h is not None else f"column_{i}" for i, h in enumerate(next(rows, []))]
+            start = 2
+            while part := [list(zip(header, row)) for row in islice(rows, BATCH_ROWS)]:
+                yield pd.DataFrame({"path": [path] * len(part), "row_number": range(start, start + len(part)), "cells": part})
+                start += len(part)
+            if start == 2:
                 raise ValueError(f"workbook without data lines: {path}")
-            header = [h if h is not None else f"column_{i}" for i, h in enumerate(rows[0])]
-            cells = [
-                [(header[i], row[i]) for i in range(min(len(header), len(row)))] for row in rows[1:]
-            ]
-            yield pd.DataFrame({
-                "path": [path] * len(cells), "row_number": list(range(2, len(cells) + 2)), "cells": cells,
-            })
 
 
 def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    """Every workbook under ``path`` as rows of header -> cell text (one task per file)."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.[xX][lL][sS][xX]").load(path)
-    parsed = files.select("path", "content").mapInPandas(
+    """Every workbook under ``path`` as rows of header -> cell text (one task per file, a batch of rows at a time)."""
+    parsed = list_files(spark, path).where(F.lower("path").endswith(".xlsx")).select("path").mapInPandas(
         _parse_files, "path string, row_number int, cells array<struct<k:string, v:string>>"
     )
     return parsed.select("path", "row_number", F.map_from_entries("cells").alias("cells"))
