@@ -1,4 +1,4 @@
-"""Daily sales mart: full refresh, touched-day refresh and mergeable approximate counts."""
+"""Daily sales: exact per day, and approximate counts that merge across days."""
 
 from __future__ import annotations
 
@@ -24,23 +24,6 @@ def daily_sales(warehouse: DataFrame) -> DataFrame:
     )
 
 
-def refresh_touched_days(warehouse_after: DataFrame, days: list) -> DataFrame:
-    """Mart rows for ``days`` only, recomputed from the warehouse after the load.
-
-    ``days`` is a driver-side list (bounded by the calendar), so the filter is a
-    literal range predicate the scan can push down.
-    """
-    if not days:
-        return daily_sales(warehouse_after.limit(0))
-    lo, hi = min(days), max(days)
-    ts = F.col("invoicedate")
-    window = warehouse_after.where(
-        (ts >= F.lit(lo.isoformat()).cast("timestamp_ntz"))
-        & (ts < F.date_add(F.lit(hi.isoformat()).cast("date"), 1).cast("timestamp_ntz"))
-    )
-    return daily_sales(window).where(F.col("order_date").isin(days))
-
-
 def daily_order_sketches(warehouse: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Per day: an HLL sketch of invoice numbers (mergeable) and exact units."""
     return (

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
@@ -107,7 +108,7 @@ def _now() -> dt.datetime:
 
 def read_ledger(spark: SparkSession, store: LoadStore) -> DataFrame | None:
     try:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(store.ledger)
+        return spark.read.schema(LEDGER_SCHEMA).parquet(store.ledger).select(*LEDGER_SCHEMA.names)
     except Exception as exc:  # a store without runs yet has no ledger folder
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
@@ -175,8 +176,9 @@ def _window_hashes(
     return out[0], out[1]
 
 
-def _append_ledger(spark: SparkSession, store: LoadStore, row: dict) -> None:
-    spark.createDataFrame([row], LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(store.ledger)
+def append_ledger(spark: SparkSession, store: LoadStore, *rows: dict) -> None:
+    """Add rows to the ledger in a folder of their own: runs that append to one folder at once can lose each other's files."""
+    spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.parquet(f"{store.ledger}/entry=e{uuid.uuid4().hex}")
 
 
 def _write_warehouse(lines: DataFrame, path: str, run_id: int | None) -> None:
@@ -260,7 +262,7 @@ def run_load(
         state, next_run_id = load_state(spark, store, job_name)
     run_id = claim_number(spark, f"{store.root}/run_ids/{job_name}", above=next_run_id - 1)
     base = {**dict.fromkeys(LEDGER_SCHEMA.names), "run_id": run_id, "job_name": job_name, "extract_id": extract_id, "started_at": _now()}
-    _append_ledger(spark, store, {**base, "status": "running"})
+    append_ledger(spark, store, {**base, "status": "running"})
     staged = None
     try:
         if boundary is None:
@@ -274,7 +276,7 @@ def run_load(
         failed, rows_staged, latest = _gate_and_stats(staged)
         if failed:
             detail = ", ".join(f"{name}={count}" for name, count in failed)
-            _append_ledger(spark, store, {
+            append_ledger(spark, store, {
                 **base, "status": "failed", "finished_at": _now(), "error_message": f"{GATE_FAILED}: {detail}", "watermark_used": watermark,
             })
             result = RunResult(run_id, extract_id, "failed", 0, 0, 0,
@@ -311,7 +313,7 @@ def run_load(
             months = [r["invoice_month"] for r in this_run.select("invoice_month").distinct().collect()]
             _write_mart(marts.daily_sales(warehouse.where(F.col("invoice_month").isin(months))), store.mart, run_id)
 
-        _append_ledger(spark, store, {
+        append_ledger(spark, store, {
             **base, "status": "success", "finished_at": _now(),
             "watermark_value": new_watermark, "boundary_date": boundary, "historical_hash": new_hash,
             "rows_in_stg": rows_staged, "rows_loaded_to_dwh": inserted, "rows_skipped_in_dwh": rows_staged - inserted,
@@ -322,7 +324,7 @@ def run_load(
                            warehouse_rows, new_watermark)
         return result, new_state
     except Exception as exc:
-        _append_ledger(spark, store, {**base, "status": "failed", "finished_at": _now(), "error_message": f"{type(exc).__name__}: {exc}"[:2000]})
+        append_ledger(spark, store, {**base, "status": "failed", "finished_at": _now(), "error_message": f"{type(exc).__name__}: {exc}"[:2000]})
         raise
     finally:
         if staged is not None:
@@ -426,34 +428,6 @@ def lines_missing_after_replay(lines: DataFrame, replayed: DataFrame | None) ->
     return full.select("row_hash", "invoicedate", "customerid", "first_extract")
 
 
-def touched_days_refresh(
-    spark: SparkSession, lines: DataFrame, store: LoadStore, extract_id: int | None = None
-) -> DataFrame:
-    """Mart rows of the days that delivery ``n`` touches, written over the earlier mart.
-
-    Writes the mart of snapshot n-1, then replaces only the touched days with
-    values from snapshot n; returns the replaced rows.
-    """
-    if extract_id is None:
-        extract_id = lines.agg(F.max("extract_id").alias("n")).first()["n"]
-    before = cleaning.warehouse_lines(lines.where(F.col("extract_id") < extract_id))
-    _write_mart(marts.daily_sales(before), store.mart, extract_id - 1)
-    after_lines = lines.where(F.col("extract_id") <= extract_id)
-    flagged = cleaning.deduplicate_lines(
-        cleaning.clean_kept_lines(after_lines, carry=("extract_id",)),
-        extra_aggs=(F.min("extract_id").alias("first_extract"),),
-    )
-    touched = flagged.where(F.col("first_extract") == extract_id).select(F.to_date("invoicedate").alias("order_date"))
-    days = [r["order_date"] for r in touched.distinct().collect() if r["order_date"] is not None]
-    after = cleaning.warehouse_lines(after_lines)
-    refreshed = marts.refresh_touched_days(after, days)
-    if days:
-        months = sorted({d.strftime("%Y-%m") for d in days})
-        in_months = time_text(F.col("invoicedate"), 7).isin(months)
-        _write_mart(marts.daily_sales(after.where(in_months)), store.mart, extract_id)
-    return refreshed
-
-
 def compaction_report(spark: SparkSession, store: LoadStore, job_name: str) -> DataFrame:
     """Rows and data files of the current warehouse by month and by the delivery whose run inserted them."""
     state, _ = load_state(spark, store, job_name)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketflow.plans import inputs
 from basketflow.plans.load import (
-    LoadStore, compaction_report, lines_missing_after_replay as missing_lines, replayed_warehouse, touched_days_refresh,
+    LoadStore, compaction_report, lines_missing_after_replay as missing_lines, replayed_warehouse,
 )
 from basketflow.plans.refresh import replay_refreshes
 from basketflow.plans.replay import replay_in_bulk
+from basketflow.plans.shared_warehouse import touched_days_refresh
 from basketflow.session import new_work_dir
 
 REPLAY_JOB = "retail_lines_replay"

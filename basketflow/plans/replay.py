@@ -35,7 +35,7 @@ from basketflow.operators import cleaning, marts
 from basketflow.operators.history import delivery_boundaries, restatement_check
 from basketflow.params import HISTORY_PERIOD_DAYS
 from basketflow.plans.load import (
-    LEDGER_SCHEMA, LoadStore, _now, _window_hashes, _write_mart, _write_warehouse, judged_deliveries, replay_deliveries, replay_report,
+    LEDGER_SCHEMA, LoadStore, _now, _window_hashes, _write_mart, _write_warehouse, append_ledger, judged_deliveries, replay_deliveries, replay_report,
 )
 
 
@@ -210,7 +210,7 @@ def replay_in_bulk(
         _write_mart(marts.daily_sales(spark.read.parquet(path)), store.mart, run_of[last.epoch])
         snapshot = lines.where(F.col("extract_id") <= last.extract_id)
         ledger_rows[len(good) - 1]["historical_hash"] = _window_hashes(snapshot, None, last.boundary, period_days)[1]
-    spark.createDataFrame(ledger_rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(store.ledger)
+    append_ledger(spark, store, *ledger_rows)
     return replay_report(spark, store, job_name)
 
 

@@ -11,6 +11,7 @@ Markers rely on a file system that lets only one caller create a file, as HDFS a
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -46,6 +47,52 @@ def mark(spark: SparkSession, folder: str, number: int) -> bool:
         raise
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file."""
+    stream = _files(spark, path).open(_path(spark, path))
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that may not exist yet."""
+    stream = _files(spark, path).create(_path(spark, path), False)
+    stream.write(bytearray(text, "utf-8"))
+    stream.close()
+
+
+def add_entry(spark: SparkSession, folder: str, number: int, text: str) -> bool:
+    """Create the entry of ``number`` in a log, complete with its text; False if someone else has done so before.
+
+    The text is written to a draft first, so that no reader finds an entry without it.
+    """
+    entry, draft = f"{folder}/{number:012d}", f"{folder}.drafts/{uuid.uuid4().hex}"
+    files = _files(spark, entry)
+    files.mkdirs(_path(spark, folder))
+    write_text(spark, draft, text)
+    if files.getUri().getScheme() != "file":  # a rename that finds the name taken changes nothing
+        done = files.rename(_path(spark, draft), _path(spark, entry))
+    else:  # there a rename would replace the other entry, but a link does not
+        jvm = spark.sparkContext._jvm
+        here, there = (jvm.java.io.File(_path(spark, p).toUri().getPath()).toPath() for p in (draft, entry))
+        try:
+            jvm.java.nio.file.Files.createLink(there, here)
+            done = True
+        except Exception as exc:
+            if "FileAlreadyExists" not in str(exc):
+                raise
+            done = False
+    files.delete(_path(spark, draft), False)
+    return done
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job has written itself and no longer needs."""
+    _files(spark, path).delete(_path(spark, path), True)
+
+
 def claim_number(spark: SparkSession, folder: str, above: int = 0) -> int:
     """A number over ``above`` that no other caller gets, however many ask at once: the next free one."""
     number = max([above, *marked_numbers(spark, folder)]) + 1
@@ -65,10 +112,7 @@ class StoredTables:
         version = claim_number(self.spark, f"{self.root}/{name}/claimed")
         if partition_by:
             rows = rows.hint("rebalance", *partition_by)
-        schema = f"{self._version(name, version)}.schema"
-        out = _files(self.spark, schema).create(_path(self.spark, schema))
-        out.write(bytearray(rows.schema.json(), "utf-8"))
-        out.close()
+        write_text(self.spark, f"{self._version(name, version)}.schema", rows.schema.json())
         rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(self._version(name, version))
         return version
 
@@ -88,10 +132,8 @@ class StoredTables:
             if not published:
                 raise LookupError(f"no version of table {name!r} is published below {self.root}")
             version = published[-1]
-        schema = f"{self._version(name, version)}.schema"  # an empty version may have no file that tells
-        text = _files(self.spark, schema).open(_path(self.spark, schema))
-        columns = json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(text, "UTF-8"))
-        text.close()
+        # An empty version may have no Parquet file that tells the columns.
+        columns = json.loads(read_text(self.spark, f"{self._version(name, version)}.schema"))
         return self.spark.read.schema(StructType.fromJson(columns)).parquet(self._version(name, version))
 
     def _version(self, name: str, version: int) -> str:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from basketflow.operators import cleaning, marts
 from basketflow.plans import feature_reports, lines_reports
-from basketflow.plans.load import LoadStore, touched_days_refresh
+from basketflow.plans.load import LoadStore
+from basketflow.plans.shared_warehouse import SharedWarehouse, touched_days_refresh
 from basketflow.plans.training import build_pipeline, fit_and_evaluate, holdout_flag, holdout_report, importance_report
 from basketflow.params import SCORING_WINDOWS
 from basketflow.schemas import MODEL_INPUTS
@@ -77,11 +78,7 @@ def test_touched_day_refresh_law(spark, sf_small):
     after = {r["order_date"]: tuple(r) for r in marts.daily_sales(cleaning.warehouse_lines(lines.where(F.col("extract_id") <= n))).collect()}
     assert touched
     assert {**before, **touched} == after
-    marts_by_run = spark.read.parquet(store.mart)
-    latest = marts_by_run.groupBy("order_month").agg(F.max("mart_run").alias("mart_run"))
-    current = marts_by_run.join(latest, ["order_month", "mart_run"])
-    stored = {r["order_date"]: (r["order_date"], r["total_orders"], r["total_quantity"], r["total_revenue"])
-              for r in current.collect()}
+    stored = {r["order_date"]: tuple(r) for r in SharedWarehouse(spark, store).mart().collect()}
     assert stored == after
 
 
