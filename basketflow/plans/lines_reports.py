@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from basketflow.operators import cleaning, history, marts, orders, quality
+from basketflow.operators import cleaning, history, marts, orders, quality, returns
 from basketflow.plans import inputs, refresh
 
 
@@ -34,6 +34,11 @@ def customer_net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.net_sales(inputs.warehouse(spark, data_dir), cleaning.cancelled_lines(inputs.lines(spark, data_dir)))
 
 
+def returns_matched_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale with the units that came back and the revenue that is left."""
+    return returns.match_returns(inputs.warehouse(spark, data_dir), cleaning.cancelled_lines(inputs.lines(spark, data_dir)))
+
+
 def duplicate_line_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean lines delivered as more than one raw copy."""
     return cleaning.duplicate_line_groups(inputs.lines(spark, data_dir))
