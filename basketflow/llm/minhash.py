@@ -83,9 +83,9 @@ def differing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.bitwise_count((x | (x >> np.uint64(2))) & ONES).sum(-1)
 
 
-def most_differing(similarity: float) -> int:
-    """Differing minhashes that pairs of this similarity exceed with probability ``MISSED`` at most."""
-    p, tail = (1 - similarity) * 15 / 16, 1.0
+def most_differing(similarity: float, bits: int = 4) -> int:
+    """Of minhashes cut to some bits, how many differ in all but a share ``MISSED`` of the pairs of this similarity."""
+    p, tail = (1 - similarity) * (1 - 2**-bits), 1.0
     for most in range(MINHASHES):
         tail -= math.comb(MINHASHES, most) * p**most * (1 - p) ** (MINHASHES - most)
         if tail <= MISSED:
@@ -106,9 +106,11 @@ def spanning_links(sizes: list[int], near: Callable[[int, int, int, np.ndarray],
     while len(rest[0]):
         frontier = [(0, int(rest[0][0]))]
         rest[0] = rest[0][1:]
-        while frontier and len(rest[-1]):
+        while frontier:
             side, x = frontier.pop()
             other = side if len(sizes) == 1 else 1 - side
+            if not len(rest[other]):
+                continue  # the other side may still have members that link others to this one
             hit = near(side, x, other, rest[other])
             found = rest[other][hit].tolist()
             rest[other] = rest[other][~hit]
@@ -149,13 +151,18 @@ def candidate_links(sets: DataFrame, similarity: float) -> DataFrame:
     """Links ``(a, b)`` that connect all sets that share a key and may be similar, by their sketches.
 
     Rows of a key stream by in bounded pieces. A key with more rows than a piece holds has all of
-    them linked: a few needless candidates do no harm, as full sets decide in the end.
+    them linked, those of later pieces too: a few needless candidates do no harm, as full sets decide in the end.
     """
     most = most_differing(similarity)
 
     def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
+        large = None  # the key that had too many rows, and the one that stands for them
         for batch in batches:
+            if large is not None:
+                more = (batch["key"] == large[0]).to_numpy()
+                yield pd.DataFrame({"a": batch["id"][more], "b": large[1]})
+                batch = batch[~more]
             if not len(batch):
                 continue
             key, id_, sketch = batch["key"].to_numpy(), batch["id"].to_numpy(), batch[["s", "t"]].to_numpy().view(np.uint64)
@@ -166,7 +173,7 @@ def candidate_links(sets: DataFrame, similarity: float) -> DataFrame:
             found = [pairs(key[:last], id_[:last], sketch[:last])]
             if len(held[0]) > MOST_IN_KEY:
                 found.append(np.c_[held[1][1:], np.full(len(held[1]) - 1, held[1][0])])
-                held = tuple(x[:1] for x in held)
+                large, held = (held[0][0], held[1][0]), None
             yield pd.DataFrame(np.concatenate(found), columns=["a", "b"])
         if held is not None:
             yield pd.DataFrame(pairs(*held), columns=["a", "b"])
@@ -205,7 +212,7 @@ def similar_links(members: DataFrame, words: int, percent: int) -> DataFrame:
         sides = [[shingle_set(t, words) for t in part["text"]] for part in parts]
         sizes = [np.array([*map(len, side)]) for side in sides]
         sketches = [np.array([minhashes(s) >> np.uint64(56) for s in side], np.uint8) for side in sides]
-        least = MINHASHES - most_differing(percent / 100)
+        least = MINHASHES - most_differing(percent / 100, bits=8)
 
         def near(side: int, x: int, other: int, rest: np.ndarray) -> np.ndarray:
             own, theirs = sizes[side][x], sizes[other][rest]

@@ -83,3 +83,25 @@ def test_table_keys_meet_as_often_as_promised():
         same = (a == b).all(1)
         met += bool(same[:minhash.GROUPS].any() and same[minhash.GROUPS:].any())
     assert met >= 1996
+
+
+def test_a_used_up_side_still_links_the_members_of_the_other():
+    near = {(0, 1), (1, 0)}  # every member of one side is linked with the single one of the other
+    a, b = minhash.spanning_links([3, 1], lambda side, x, other, rest: np.full(len(rest), (side, other) in near))
+    assert {frozenset(link) for link in zip(a, b)} == {frozenset((x, 3)) for x in range(3)}
+
+
+def test_a_key_longer_than_a_piece_links_the_rows_of_every_piece(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "MOST_IN_KEY", 4)
+    monkeypatch.setattr(minhash, "differing", lambda a, b: np.where((a == b).all(-1), 0, 99))
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    try:
+        sets = spark.createDataFrame([(i, i % 7, 0, [1], [1]) for i in range(13)], "id long, s long, t long, a array<long>, b array<long>")
+        links = [tuple(r) for r in minhash.candidate_links(sets, 0.85).collect()]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    reached = {links[0][0]}
+    for _ in links:
+        reached |= {x for link in links if reached & set(link) for x in link}
+    assert reached == set(range(13))
