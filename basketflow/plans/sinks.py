@@ -18,12 +18,19 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]
     return _read_back(df, path)
 
 
-def merge_by_key(current: DataFrame | None, updates: DataFrame, key: str, path: str) -> DataFrame:
+def merge_by_key(
+    current: DataFrame | None, updates: DataFrame, key: str, path: str, in_order_of: tuple[str, ...] = (),
+) -> DataFrame:
     """Upsert ``updates`` into ``current`` by ``key`` (replace on match, insert otherwise).
 
+    With ``in_order_of``, ``updates`` may hold many batches: the table becomes what merging them one after
+    the other in that order gives, but is written only once.
     The result is written as a new table at ``path`` (never over the table being
     read) and returned from storage, which also cuts the lineage between merges.
     """
+    if in_order_of:
+        last = updates.groupBy(key).agg(F.max_by(F.struct(*updates.columns), F.struct(*in_order_of)).alias("last"))
+        updates = last.select("last.*")
     merged = updates if current is None else current.join(updates.select(key), key, "left_anti").unionByName(updates)
     merged.write.mode("errorifexists").parquet(path)
     return _read_back(merged, path)
