@@ -1,4 +1,4 @@
-"""Data-quality checks: NULLs, duplicate fingerprints and value ranges, fused into two passes."""
+"""Data-quality checks: NULLs, duplicate fingerprints and value ranges, fused into one pass."""
 
 from __future__ import annotations
 
@@ -42,16 +42,12 @@ def _as_check_rows(wide: DataFrame, keys: list[str]) -> DataFrame:
 def quality_checks(staged: DataFrame) -> DataFrame:
     """The thirteen checks over staged lines: ``check, violations, passed``.
 
-    One aggregate covers the eleven row checks; duplicate fingerprints need a
-    grouped count.  Both aggregates are single rows, so pairing them is free.
+    Lines are counted per fingerprint first, which tells duplicates, so one pass over ``staged`` serves all checks.
     """
-    row_level = staged.agg(*_row_checks())
-    dup = (
-        staged.groupBy("row_hash").count().where(F.col("count") > 1)
-        .agg(F.count(F.lit(1)).alias("duplicate_row_hash"))
-    )
-    wide = row_level.crossJoin(dup).withColumn("_one", F.lit(1))
-    return _as_check_rows(wide, ["_one"]).drop("_one")
+    per_hash = staged.groupBy("row_hash").agg(F.count(F.lit(1)).alias("copies"), *_row_checks())
+    totals = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in CHECK_NAMES if c != "duplicate_row_hash"]
+    wide = per_hash.agg(*totals, F.count_if(F.col("copies") > 1).alias("duplicate_row_hash"))
+    return _as_check_rows(wide.withColumn("_one", F.lit(1)), ["_one"]).drop("_one")
 
 
 def failed_checks(checks: DataFrame) -> list[tuple[str, int]]:
