@@ -181,17 +181,21 @@ def append_ledger(spark: SparkSession, store: LoadStore, *rows: dict) -> None:
     spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.parquet(f"{store.ledger}/entry=e{uuid.uuid4().hex}")
 
 
-def _write_warehouse(lines: DataFrame, path: str, run_id: int | None) -> None:
-    """Write warehouse lines under ``load_run`` (``run_id``, or the lines' own column) and month."""
+def _write_warehouse(lines: DataFrame, path: str, run_id: int | None, in_time_order: bool = False) -> None:
+    """Write warehouse lines under ``load_run`` (``run_id``, or the lines' own column) and month.
+
+    Lines in time order are written as they lie: each task holds few months.
+    """
     load_run = F.col("load_run") if run_id is None else F.lit(run_id)
     out = lines.select(
         *WAREHOUSE_COLUMNS,
         load_run.cast("bigint").alias("load_run"),
         time_text(F.col("invoicedate"), 7).alias("invoice_month"),
     )
+    if not in_time_order:
+        out = out.hint("rebalance", "invoice_month")  # one file for a small month, several for a large one
     (
-        out.hint("rebalance", "invoice_month")  # one file for a small month, several for a large one
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("load_run", "invoice_month").parquet(path)
     )
 
@@ -286,7 +290,7 @@ def run_load(
         new_lines = cleaning.round_to_warehouse(staged)
         if full:
             version = run_id
-            _write_warehouse(new_lines, store.warehouse(version), run_id)
+            _write_warehouse(new_lines, store.warehouse(version), run_id, in_time_order=True)
             inserted, success_runs = rows_staged, (run_id,)
         else:
             version = state.version
