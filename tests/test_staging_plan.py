@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from basketflow.operators import cleaning, quality
 from basketflow.sources.tables import read_table
 
@@ -21,3 +23,10 @@ def test_lines_are_dealt_once_before_they_get_fingerprints(spark, sf_small, caps
 def test_quality_checks_read_the_staged_lines_once(spark, sf_small, capsys):
     plan = _plan(quality.quality_checks(cleaning.staging_clean(read_table(spark, sf_small, "retail_lines"))), capsys)
     assert plan.count("FileScan") == 1
+
+
+def test_more_lines_take_more_tasks_instead_of_larger_ones(spark, sf_small, monkeypatch):
+    lines = read_table(spark, sf_small, "retail_lines")
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", 200)
+    sizes = cleaning.staging_clean(lines).groupBy(F.spark_partition_id()).count().agg(F.count("*"), F.max("count")).first()
+    assert sizes[0] > lines.count() / 400 and sizes[1] < 600
