@@ -39,12 +39,13 @@ def _as_check_rows(wide: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def quality_checks(staged: DataFrame) -> DataFrame:
+def quality_checks(staged: DataFrame, dealt_by: tuple[str, ...] = ()) -> DataFrame:
     """The thirteen checks over staged lines: ``check, violations, passed``.
 
     Lines are counted per fingerprint first, which tells duplicates, so one pass over ``staged`` serves all checks.
+    ``dealt_by`` names columns that the fingerprint determines and by which the lines already lie together: no line moves then.
     """
-    per_hash = staged.groupBy("row_hash").agg(F.count(F.lit(1)).alias("copies"), *_row_checks())
+    per_hash = staged.groupBy(*dealt_by, "row_hash").agg(F.count(F.lit(1)).alias("copies"), *_row_checks())
     totals = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in CHECK_NAMES if c != "duplicate_row_hash"]
     wide = per_hash.agg(*totals, F.count_if(F.col("copies") > 1).alias("duplicate_row_hash"))
     return _as_check_rows(wide.withColumn("_one", F.lit(1)), ["_one"]).drop("_one")

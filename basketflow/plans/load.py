@@ -228,7 +228,7 @@ def read_mart(spark: SparkSession, store: LoadStore, state: LoadState | None) ->
 
 def _gate_and_stats(staged: DataFrame) -> tuple[list[tuple[str, int]], int, dt.datetime | None]:
     """Quality checks plus staged row count and latest time, in one job."""
-    checks = quality.quality_checks(staged)
+    checks = quality.quality_checks(staged, dealt_by=("_minute",))
     stats = staged.agg(F.count(F.lit(1)).alias("rows"), F.max("invoicedate").alias("latest"))
     wide = checks.crossJoin(stats).collect()
     failed = [(r["check"], r["violations"]) for r in wide if not r["passed"]]
@@ -276,7 +276,8 @@ def run_load(
         full = force_full or state is None or old_hash != state.window_hash
         watermark = None if full else state.watermark
         mode = base["mode"] = "full" if full else "incremental"
-        staged = cleaning.staging_clean(snapshot, watermark).persist(StorageLevel.MEMORY_AND_DISK)
+        # Kept on disk: in memory, the lines of a large load would leave the checks and the write too little of it.
+        staged = cleaning.staging_clean(snapshot, watermark, keep=("_minute",)).persist(StorageLevel.DISK_ONLY)
         failed, rows_staged, latest = _gate_and_stats(staged)
         if failed:
             detail = ", ".join(f"{name}={count}" for name, count in failed)

@@ -30,3 +30,9 @@ def test_more_lines_take_more_tasks_instead_of_larger_ones(spark, sf_small, monk
     monkeypatch.setattr(cleaning, "LINES_PER_TASK", 200)
     sizes = cleaning.staging_clean(lines).groupBy(F.spark_partition_id()).count().agg(F.count("*"), F.max("count")).first()
     assert sizes[0] > lines.count() / 400 and sizes[1] < 600
+
+
+def test_the_gate_of_a_load_moves_no_line(spark, sf_small, capsys):
+    staged = cleaning.staging_clean(read_table(spark, sf_small, "retail_lines"), keep=("_minute",))
+    plan = _plan(quality.quality_checks(staged, dealt_by=("_minute",)), capsys)
+    assert plan.count("Exchange SinglePartition") == 1 and plan.count("Exchange") == 2
