@@ -36,3 +36,8 @@ def test_the_gate_of_a_load_moves_no_line(spark, sf_small, capsys):
     staged = cleaning.staging_clean(read_table(spark, sf_small, "retail_lines"), keep=("_minute",))
     plan = _plan(quality.quality_checks(staged, dealt_by=("_minute",)), capsys)
     assert plan.count("Exchange SinglePartition") == 1 and plan.count("Exchange") == 2
+
+
+def test_rounding_can_keep_further_columns(spark, sf_small):
+    lines = cleaning.clean_kept_lines(read_table(spark, sf_small, "retail_lines"), carry=("extract_id",))
+    assert cleaning.round_to_warehouse(lines, keep=("extract_id",)).columns[-1] == "extract_id"
