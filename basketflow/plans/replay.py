@@ -178,9 +178,9 @@ def replay_in_bulk(
     started = _now()
     runs = _planned_runs(_delivery_facts(lines, period_days))
     kept_path = f"{store.root}/kept_lines-{uuid.uuid4().hex[:12]}"
-    kept = cleaning.clean_kept_lines(lines, carry=("extract_id",)).where(F.col("invoicedate").isNotNull())
+    kept = cleaning.clean_lines_by_minute(lines.where(F.col("invoicedate").isNotNull()), carry=("extract_id",)).drop("_minute")
     (kept.withColumn("invoice_month", time_text(F.col("invoicedate"), 7)).withColumn("minute", time_text(F.col("invoicedate"), 16))
-     .hint("rebalance", "invoice_month").write.mode("errorifexists").partitionBy("invoice_month").parquet(kept_path))
+     .write.mode("errorifexists").partitionBy("invoice_month").parquet(kept_path))
     good = [r for r in runs if not r.failed]
     if good:
         kept = spark.read.parquet(kept_path)
@@ -236,8 +236,7 @@ def _final_warehouse(kept: DataFrame, epoch: int, last: int, used: dict[int, dt.
     )
     lines = cleaning.deduplicate_lines(eligible, extra_aggs=(F.min("_entry").alias("_entry"),))
     run_ids = _map({k: v for k, v in run_of.items()}, value_type="bigint")
-    rounded = cleaning.round_to_warehouse(lines)
-    return rounded.join(lines.select("row_hash", F.element_at(run_ids, F.col("_entry")).alias("load_run")), "row_hash")
+    return cleaning.round_to_warehouse(lines.withColumn("load_run", F.element_at(run_ids, F.col("_entry"))), keep=("load_run",))
 
 
 def _map(values: dict, value_type: str = "timestamp_ntz") -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from basketflow.operators import cleaning, quality
+from basketflow.plans import replay
 from basketflow.sources.tables import read_table
 
 
@@ -38,6 +39,13 @@ def test_the_gate_of_a_load_moves_no_line(spark, sf_small, capsys):
     assert plan.count("Exchange SinglePartition") == 1 and plan.count("Exchange") == 2
 
 
+def test_replayed_lines_are_joined_once(spark, sf_small, capsys):
+    kept = cleaning.clean_kept_lines(read_table(spark, sf_small, "retail_lines"), carry=("extract_id",))
+    final = replay._final_warehouse(kept, 1, 3, {2: replay.NO_WATERMARK, 3: replay.NO_WATERMARK}, {1: 1, 2: 2, 3: 3})
+    plan = _plan(final, capsys)
+    assert plan.count("Join ") == 1 and "load_run" in final.columns
+
+
 def test_rounding_can_keep_further_columns(spark, sf_small):
     lines = cleaning.clean_kept_lines(read_table(spark, sf_small, "retail_lines"), carry=("extract_id",))
     assert cleaning.round_to_warehouse(lines, keep=("extract_id",)).columns[-1] == "extract_id"
