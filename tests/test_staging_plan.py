@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from basketflow.operators import cleaning, quality
+from basketflow.operators import cleaning, feature_history, quality
 from basketflow.plans import replay
 from basketflow.sources.tables import read_table
 
@@ -39,6 +39,11 @@ def test_the_gate_of_a_load_moves_no_line(spark, sf_small, capsys):
     assert plan.count("Exchange SinglePartition") == 1 and plan.count("Exchange") == 2
 
 
+def test_line_versions_move_every_raw_line_once(spark, sf_small, capsys):
+    plan = _plan(feature_history.line_versions(read_table(spark, sf_small, "retail_lines")), capsys)
+    assert plan.count("Exchange") == 1
+
+
 def test_replayed_lines_are_joined_once(spark, sf_small, capsys):
     kept = cleaning.clean_kept_lines(read_table(spark, sf_small, "retail_lines"), carry=("extract_id",))
     final = replay._final_warehouse(kept, 1, 3, {2: replay.NO_WATERMARK, 3: replay.NO_WATERMARK}, {1: 1, 2: 2, 3: 3})
