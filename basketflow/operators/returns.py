@@ -4,9 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-PRODUCT = ("customerid", "stockcode")
-BLOCK = (*PRODUCT, "month")
-
 
 def match_returns(sales: DataFrame, cancellations: DataFrame) -> DataFrame:
     """Warehouse lines with the units that later cancellations took back, and the revenue that is left.
@@ -17,31 +14,24 @@ def match_returns(sales: DataFrame, cancellations: DataFrame) -> DataFrame:
 
     A customer's units of a product are a pile: sales put units on top, cancellations take them from
     there. A sale keeps what lies above its bottom when the pile is at its lowest from then on. Heights
-    and lowest points are running sums and minima, first within a month and then over the months, so
-    that the lines of a very large customer are spread over tasks.
+    and lowest points are running sums and minima over the moves of one customer and product, which lie
+    in one task, so every line is moved once.
     """
-    columns = (*PRODUCT, "invoicedate", "row_hash")
+    columns = ("customerid", "stockcode", "invoicedate", "row_hash")
     moves = sales.select(*columns, F.col("quantity").cast("bigint").alias("units"), "quantity", "revenue").unionByName(
         cancellations.where("invoicedate IS NOT NULL").select(*columns, F.col("quantity").cast("bigint").alias("units")), allowMissingColumns=True
-    ).withColumn("month", F.trunc("invoicedate", "month"))
+    )
     # At equal times cancellations come first: they reach only earlier sales.
-    by_time = Window.partitionBy(*BLOCK).orderBy("invoicedate", F.col("units") > 0, F.desc("row_hash")).rowsBetween(Window.unboundedPreceding, 0)
-    onward = by_time.rowsBetween(0, Window.unboundedFollowing)
-    earlier = Window.partitionBy(*PRODUCT).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    later = earlier.rowsBetween(1, Window.unboundedFollowing)
+    pile = Window.partitionBy("customerid", "stockcode")
+    by_time = pile.orderBy("invoicedate", F.col("units") > 0, F.desc("row_hash")).rowsBetween(Window.unboundedPreceding, 0)
+    backwards = pile.orderBy(F.desc("invoicedate"), F.col("units") <= 0, "row_hash").rowsBetween(Window.unboundedPreceding, 0)
 
     # The balance counts units without a sale too; how far it has been below zero is what they make up.
-    moves = moves.withColumn("balance", F.sum("units").over(by_time)).withColumn("lowest", F.min("balance").over(by_time))
-    months = moves.groupBy(*BLOCK).agg(F.sum("units").alias("change"), F.min("balance").alias("dip"))
-    months = months.withColumn("start", F.coalesce(F.sum("change").over(earlier), F.lit(0)))
-    months = months.select(*BLOCK, "start", F.least(F.lit(0), F.min(F.col("start") + F.col("dip")).over(earlier)).alias("debt"))
-    height = F.col("start") + F.col("balance") - F.least("debt", F.col("start") + F.col("lowest"))
-    piles = moves.join(months, [*BLOCK]).withColumn("height", height).withColumn("low", F.min("height").over(onward))
-
-    lows = piles.groupBy(*BLOCK).agg(F.min("height").alias("month_low")).select(*BLOCK, F.min("month_low").over(later).alias("later_low"))
-    bottom = F.col("height") - F.col("units")
-    kept = F.greatest(F.lit(0), F.least("low", "later_low") - bottom)
-    sold = piles.where("units > 0").join(lows, [*BLOCK]).withColumn("kept", kept)
+    piles = moves.withColumn("balance", F.sum("units").over(by_time))
+    piles = piles.withColumn("height", F.col("balance") - F.least(F.lit(0), F.min("balance").over(by_time)))
+    piles = piles.withColumn("low", F.min("height").over(backwards))
+    kept = F.greatest(F.lit(0), F.col("low") - (F.col("height") - F.col("units")))
+    sold = piles.where("units > 0").withColumn("kept", kept)
     # Whole cents, so that halves are rounded once and exactly.
     cents = F.expr("(2 * cast(revenue * 100 AS decimal(16,0)) * cast(kept AS decimal(10,0)) + quantity) div (2 * cast(quantity AS decimal(10,0)))")
     return sold.select(

@@ -53,3 +53,11 @@ def test_random_sales_and_returns_over_several_months(spark):
 def test_returns_of_all_deliveries(spark, sf_small):
     assert check(inputs.warehouse(spark, sf_small), cancelled_lines(inputs.lines(spark, sf_small))) > 0
     assert lines_reports.returns_matched_to_sales(spark, sf_small).columns == ["row_hash", "customerid", "stockcode", "quantity", "cancelled_quantity", "net_revenue"]
+
+
+def test_every_line_is_moved_once(spark, capsys):
+    lines = raw_lines(spark, [("1", "A", "MUG", 2, "2024-01-01 12:00:00", 1.5, 7, "UK"), ("C2", "A", "MUG", -1, "2024-02-01 12:00:00", 1.5, 7, "UK")])
+    sales, cancellations = (spark.createDataFrame(df.collect(), df.schema) for df in (warehouse_lines(lines), cancelled_lines(lines)))
+    capsys.readouterr()
+    match_returns(sales, cancellations).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
