@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from basketflow.functions.timecalc import time_text
@@ -25,10 +26,13 @@ def refresh_stored_tables(lines: DataFrame, tables: StoredTables, windows: Windo
     any is published, so readers keep the earlier versions if the quality gate or a later step
     fails. Without lines the tables are empty.
     """
-    staged = tables.read("staged_lines", tables.write("staged_lines", cleaning.staging_clean(lines)))
-    quality.enforce_gate(quality.quality_checks(staged))
-    rounded = cleaning.round_to_warehouse(staged).withColumn("invoice_month", time_text(F.col("invoicedate"), 7))
-    written = {WAREHOUSE: tables.write(WAREHOUSE, rounded, ("invoice_month",))}
+    staged = cleaning.staging_clean(lines, keep=("_minute",)).persist(StorageLevel.DISK_ONLY)
+    try:
+        quality.enforce_gate(quality.quality_checks(staged, dealt_by=("_minute",)))
+        rounded = cleaning.round_to_warehouse(staged).withColumn("invoice_month", time_text(F.col("invoicedate"), 7))
+        written = {WAREHOUSE: tables.write(WAREHOUSE, rounded, ("invoice_month",), in_order=True)}
+    finally:
+        staged.unpersist()
     warehouse = tables.read(WAREHOUSE, written[WAREHOUSE]).select(*WAREHOUSE_COLUMNS)
     latest = latest_time(warehouse) or dt.datetime(1970, 1, 1)
     written[MART] = tables.write(MART, marts.daily_sales(warehouse))

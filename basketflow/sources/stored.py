@@ -107,10 +107,13 @@ class StoredTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
 
-    def write(self, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> int:
-        """Write ``rows`` as a new version of a table, which readers don't see yet; returns its number."""
+    def write(self, name: str, rows: DataFrame, partition_by: tuple[str, ...] = (), in_order: bool = False) -> int:
+        """Write ``rows`` as a new version of a table, which readers don't see yet; returns its number.
+
+        Rows that lie in the order of ``partition_by`` already (``in_order``) are written where they are.
+        """
         version = claim_number(self.spark, f"{self.root}/{name}/claimed")
-        if partition_by:
+        if partition_by and not in_order:
             rows = rows.hint("rebalance", *partition_by)
         write_text(self.spark, f"{self._version(name, version)}.schema", rows.schema.json())
         rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(self._version(name, version))

@@ -28,6 +28,13 @@ def _totals(tables):
     return {r["table_name"]: (r["rows"], float(r["control_total"])) for r in refresh.stored_table_totals(tables).collect()}
 
 
+def test_a_refresh_writes_the_warehouse_lines_where_they_lie(spark, tables, monkeypatch):
+    lines = raw_lines(spark, LINES)
+    monkeypatch.delattr(type(lines), "hint")  # it would deal them to other tasks
+    refresh.refresh_stored_tables(lines, tables)
+    assert _totals(tables)["orders_clean"] == (3, 8.5)
+
+
 def test_a_refresh_with_fewer_rows_leaves_no_old_ones(spark, tables):
     refresh.refresh_stored_tables(raw_lines(spark, LINES), tables)
     assert _totals(tables) == {"orders_clean": (3, 8.5), "sales_daily": (3, 8.5), "customer_features": (1, 5.0), "customer_ml_dataset": (1, 5.0)}
