@@ -84,18 +84,20 @@ class SharedWarehouse:
 
     def insert(self, staged: DataFrame, run_id: int) -> Commit:
         """Store those staged lines whose ``row_hash`` the warehouse lacks, whoever else is loading."""
-        own = cleaning.round_to_warehouse(staged)
+        own = cleaning.round_to_warehouse(staged).withColumn("invoice_month", time_text(F.col("invoicedate"), 7))
         days, part, tries, seen = _days(own), None, 0, 0
         while True:
             new = self.commits(after=seen)
             seen = new[-1].number if new else seen
-            known = self._on_days([c for c in new if c.days & days.keys()], days).select("row_hash")
-            if part is None or not own.join(known, "row_hash", "left_semi").isEmpty():
+            met = [c for c in new if c.rows and c.days & days.keys()]
+            known = self._on_days(met, days).select("row_hash")
+            if part is None or (met and not own.join(known, "row_hash", "left_semi").isEmpty()):
                 earlier, tries = part, tries + 1
                 part = f"{run_id}-{tries}"
-                fresh = own.join(known, "row_hash", "left_anti").withColumn("invoice_month", time_text(F.col("invoicedate"), 7))
-                fresh.hint("rebalance", "invoice_month").write.partitionBy("invoice_month").parquet(self._part(part))
-                own = self._parts([part]).select(*WAREHOUSE_COLUMNS)
+                # Without lines to compare with, the staged ones are written as they lie: in time order, few months to a task.
+                fresh = own.join(known, "row_hash", "left_anti").hint("rebalance", "invoice_month") if met else own
+                fresh.write.partitionBy("invoice_month").parquet(self._part(part))
+                own = self._parts([part]).select(*WAREHOUSE_COLUMNS, "invoice_month")
                 days = _days(own)
                 if earlier is not None:
                     remove_own(self.spark, self._part(earlier))

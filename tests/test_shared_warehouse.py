@@ -69,3 +69,12 @@ def test_the_mart_is_refreshed_from_the_touched_days_alone(spark):
         warehouse.insert(cleaning.staging_clean(raw_lines(spark, rows)), run_id)
         assert sorted(r["order_date"].day for r in warehouse.refresh_mart().collect()) == days
         assert _rows(warehouse.mart()) == _rows(marts.daily_sales(warehouse.lines()))
+
+
+def test_lines_without_others_on_their_days_are_written_where_they_lie(spark, monkeypatch):
+    warehouse = SharedWarehouse(spark, _store(spark))
+    runs = [cleaning.staging_clean(raw_lines(spark, [_sale(day, day), _sale(day + 50, day)])) for day in (5, 6)]
+    for method in ("join", "hint"):  # both would move the lines
+        monkeypatch.delattr(type(runs[0]), method)
+    assert [warehouse.insert(staged, n).rows for n, staged in enumerate(runs)] == [2, 2]
+    assert warehouse.lines().count() == 4
