@@ -19,11 +19,13 @@ CALIBRATION_EDGES = [round(0.1 * k, 1) for k in range(1, 10)]
 RANK_BUCKETS = 1024
 
 
-def dedup_scores(history: DataFrame) -> DataFrame:
-    """One row per (run, customer): the latest write wins, ties to the larger probability."""
-    best = history.groupBy("run_id", "customerid").agg(
-        F.max_by(F.struct("model_id", "probability", "scored_at"), F.struct("scored_at", "probability")).alias("s")
-    )
+def dedup_scores(history: DataFrame, by_customer: bool = False) -> DataFrame:
+    """One row per (run, customer): the latest write wins, ties to the larger probability.
+
+    ``by_customer`` brings all scores of a customer into one task, so that what follows per customer moves none again.
+    """
+    rows = history.repartition("customerid") if by_customer else history
+    best = rows.groupBy("run_id", "customerid").agg(F.max(F.struct("scored_at", "probability", "model_id")).alias("s"))
     return best.select("run_id", "customerid", "s.model_id", "s.probability", "s.scored_at")
 
 
@@ -146,33 +148,15 @@ def score_distribution_drift(scores: DataFrame, registry: DataFrame, threshold:
     return out.withColumn("is_drift", any_over([F.col(f"{s}_diff_pct") for s in STATS], threshold))
 
 
-# Activity days are grouped into blocks of this many days; a 30-day horizon
-# starting anywhere touches at most two consecutive blocks.
-ACTIVITY_BLOCK_DAYS = 32
-
-
 def activity_days(warehouse: DataFrame) -> DataFrame:
-    """Per (customer, day) with lines: earliest and latest line time.
+    """Per customer: the earliest and latest line time of each day with lines.
 
-    Its size is bounded by customers x calendar days, whatever one customer buys.
+    An array has an entry for each calendar day at most, whatever one customer buys.
     """
-    return warehouse.groupBy("customerid", F.to_date("invoicedate").alias("day")).agg(
+    days = warehouse.groupBy("customerid", F.to_date("invoicedate").alias("day")).agg(
         F.min("invoicedate").alias("first_ts"), F.max("invoicedate").alias("last_ts")
     )
-
-
-def activity_blocks(warehouse: DataFrame, block_days: int = ACTIVITY_BLOCK_DAYS) -> DataFrame:
-    """Per (customer, block of days): the block's activity days with their first and last line time.
-
-    Each array holds at most ``block_days`` entries, so one customer's history is
-    spread over many small rows.
-    """
-    days = activity_days(warehouse).withColumn(
-        "block", F.floor(F.datediff("day", F.lit("1970-01-01")) / F.lit(block_days)).cast("bigint")
-    )
-    return days.groupBy("customerid", "block").agg(
-        F.collect_list(F.struct("day", "first_ts", "last_ts")).alias("days")
-    )
+    return days.groupBy("customerid").agg(F.collect_list(F.struct("first_ts", "last_ts")).alias("days"))
 
 
 def realised_outcomes(
@@ -180,38 +164,20 @@ def realised_outcomes(
 ) -> DataFrame:
     """Scores of runs whose horizon has passed, with ``outcome``: bought in ``[T, T + horizon)``.
 
-    ``T`` is the run time.  Each score probes the (customer, block) rows of the
-    at most two day blocks its horizon touches through an equi-join, and tests
-    the block's days in the JVM, so a customer with a huge history never meets
-    all its lines in one task and the score history is expanded at most twice.
+    ``T`` is the run time.  The score history grows with runs times customers, so it is the table to move
+    least: scores that lie together by customer (see :func:`dedup_scores`) stay where they are and meet
+    one row of activity days per customer.
     """
-    if horizon_days >= ACTIVITY_BLOCK_DAYS:
-        raise ValueError("horizon must be shorter than an activity block")
-    times = small_lookup(run_times(scores).select("run_id", "run_time"))
-    scored = scores.join(times, "run_id").where(days_after(F.col("run_time"), horizon_days) <= ts_literal(max_time))
-    start_day = F.datediff(F.to_date("run_time"), F.lit("1970-01-01"))
-    first_block = F.floor(start_day / F.lit(ACTIVITY_BLOCK_DAYS)).cast("bigint")
-    probes = scored.select(
-        "run_id", "customerid", "run_time",
-        F.explode(F.array(first_block, first_block + 1)).alias("block"),
-    )
-    start = F.col("run_time")
+    if horizon_days < 1:
+        raise ValueError("the horizon must be a day or longer")
     end = days_after(F.col("run_time"), horizon_days)
-
-    def hit(d: Column) -> Column:
-        inside_first = (d["day"] > F.to_date(start)) | (d["last_ts"] >= start)
-        inside_last = (d["day"] < F.to_date(end)) | (d["first_ts"] < end)
-        in_range = (d["day"] >= F.to_date(start)) & (d["day"] <= F.to_date(end))
-        return in_range & inside_first & inside_last
-
-    hits = (
-        probes.join(activity_blocks(warehouse), ["customerid", "block"])
-        .where(F.exists("days", hit))
-        .groupBy("run_id", "customerid").agg(F.lit(1).alias("_hit"))
+    times = run_times(scores).select("run_id", "run_time").where(end <= ts_literal(max_time))
+    scored = scores.join(F.broadcast(times), "run_id")  # one row for each run
+    # A day is no longer than the horizon: if its lines begin before the end and last until the start, one lies inside.
+    bought = F.exists("days", lambda d: (d["last_ts"] >= F.col("run_time")) & (d["first_ts"] < end))
+    return scored.join(activity_days(warehouse), "customerid", "left").select(
+        *scored.columns, F.coalesce(bought, F.lit(False)).cast("int").alias("outcome")
     )
-    return scored.join(hits, ["run_id", "customerid"], "left").withColumn(
-        "outcome", F.coalesce(F.col("_hit"), F.lit(0)).cast("int")
-    ).drop("_hit")
 
 
 def rank_auc(df: DataFrame, keys: list[str], score: str = "probability", label: str = "outcome") -> DataFrame:

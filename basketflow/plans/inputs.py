@@ -56,9 +56,9 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def scores(spark: SparkSession, data_dir: str, by_customer: bool = False) -> DataFrame:
     """Score history with retried writes collapsed to one score per run and customer."""
-    return dedup_scores(read_table(spark, data_dir, "score_history"))
+    return dedup_scores(read_table(spark, data_dir, "score_history"), by_customer)
 
 
 def stored_tables(spark: SparkSession, data_dir: str) -> StoredTables:
