@@ -196,6 +196,7 @@ def _write_warehouse(lines: DataFrame, path: str, run_id: int | None, in_time_or
         out = out.hint("rebalance", "invoice_month")  # one file for a small month, several for a large one
     (
         out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .option("compression", "zstd")  # the fingerprints are most of a line, and this halves them
         .partitionBy("load_run", "invoice_month").parquet(path)
     )
 

@@ -15,9 +15,10 @@ run from two facts:
 
 Which runs are full follows from the deliveries alone, and so do nearly all
 watermarks: a run's watermark lies in the latest minute with a kept line.  Kept
-lines are written once and then read a fixed number of times, however many
-deliveries there are: each line's first delivery gives what every full run
-loads, and each copy meets only the incremental runs whose watermark it reaches.
+lines are brought together by minute once and written with their copies, one row
+for each line.  That table is read a fixed number of times, however many deliveries
+there are, and no line moves again: its first copy gives what every full run loads,
+and its copies tell which incremental runs stage it and what the warehouse holds.
 The warehouse, mart and ledger are written at the end, the ledger last, so an
 interrupted replay simply runs again.
 """
@@ -26,6 +27,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -89,13 +91,25 @@ def _minute(w: dt.datetime | None) -> str:
     return "" if w is None else w.isoformat(sep=" ")[:16]
 
 
+def _gathered(kept: DataFrame, dealt_by: tuple[str, ...] = ()) -> DataFrame:
+    """One row for each clean line, with its different ``copies``: delivery and time."""
+    copies = F.collect_set(F.struct("extract_id", "invoicedate")).alias("copies")
+    return cleaning.deduplicate_lines(kept, extra_aggs=(copies,), dealt_by=dealt_by)
+
+
+def _earliest(wanted: Callable[[Column, Column], Column]) -> Column:
+    """Earliest time among a line's copies whose delivery and time are ``wanted``; NULL if there is none."""
+    return F.array_min(F.transform(F.filter("copies", lambda c: wanted(c["extract_id"], c["invoicedate"])), lambda c: c["invoicedate"]))
+
+
 def _set_watermarks(kept: DataFrame, runs: list[Run]) -> None:
     """The latest line time after each run: of every line in the latest minute its earliest copy that was staged.
 
     Copies of a line share their minute. Only when a run starts in the minute that it also ends in does
     it matter which of them reach its watermark; such runs are looked up one by one.
     """
-    newest = {r["extract_id"]: r["minute"] for r in kept.groupBy("extract_id").agg(F.max("minute").alias("minute")).collect()}
+    carried = kept.select("minute", F.explode("copies.extract_id").alias("extract_id"))
+    newest = {r["extract_id"]: r["minute"] for r in carried.groupBy("extract_id").agg(F.max("minute").alias("minute")).collect()}
     top, tops = "", []
     for run in runs:
         top = max(top, newest.get(run.extract_id, ""))
@@ -103,8 +117,7 @@ def _set_watermarks(kept: DataFrame, runs: list[Run]) -> None:
     spark = kept.sparkSession
     wanted = F.broadcast(spark.createDataFrame(tops, "run bigint, minute string"))  # one row for each delivery
     ends = (
-        kept.join(wanted, "minute").where(F.col("extract_id") <= F.col("run"))
-        .groupBy("run", "row_hash").agg(F.min("invoicedate").alias("earliest"))
+        kept.join(wanted, "minute").select("run", _earliest(lambda e, ts: e <= F.col("run")).alias("earliest"))
         .groupBy("run").agg(F.max("earliest").alias("watermark"))
     )
     closed = {r["run"]: r["watermark"] for r in ends.collect()}
@@ -113,8 +126,8 @@ def _set_watermarks(kept: DataFrame, runs: list[Run]) -> None:
         run.used = None if run.full else watermark
         if run.used is not None and _minute(run.used) == minute:
             in_minute = kept.where((F.col("invoice_month") == minute[:7]) & (F.col("minute") == minute))
-            reached = in_minute.where((F.col("extract_id") <= run.extract_id) & (F.col("invoicedate") >= ts_literal(run.used)))
-            watermark = reached.groupBy("row_hash").agg(F.min("invoicedate").alias("earliest")).agg(F.max("earliest")).first()[0]
+            reached = _earliest(lambda e, ts, run=run: (e <= run.extract_id) & (ts >= ts_literal(run.used)))
+            watermark = in_minute.agg(F.max(reached)).first()[0]
         else:
             watermark = closed.get(run.extract_id)
         run.watermark = watermark
@@ -122,7 +135,7 @@ def _set_watermarks(kept: DataFrame, runs: list[Run]) -> None:
 
 def _count_full_runs(kept: DataFrame, runs: list[Run]) -> None:
     """A full run loads every line that it or an earlier delivery was the first to carry."""
-    first = kept.groupBy("row_hash").agg(F.min("extract_id").alias("first")).groupBy("first").count()
+    first = kept.groupBy(F.array_min("copies.extract_id").alias("first")).count()
     lines_of = {r["first"]: r["count"] for r in first.collect()}
     total = 0
     for run in runs:
@@ -134,7 +147,7 @@ def _count_full_runs(kept: DataFrame, runs: list[Run]) -> None:
 def _count_incremental_runs(kept: DataFrame, runs: list[Run]) -> None:
     """What each incremental run stages, and how much of it the warehouse lacks.
 
-    A copy takes part in the runs from its delivery on whose watermark lies in its minute or before:
+    A line takes part in the runs from its first delivery on whose watermark lies in its minute or before:
     as watermarks move on with the deliveries, that is mostly one.
     """
     incremental = [r for r in runs if not r.full]
@@ -145,22 +158,22 @@ def _count_incremental_runs(kept: DataFrame, runs: list[Run]) -> None:
                  F.lit(_minute(r.used)).alias("minute"), ts_literal(r.used or NO_WATERMARK).alias("used"))
         for r in incremental
     ])
-    ts, e = F.col("invoicedate"), F.col("extract_id")
-    own = _wm_lookup({r.extract_id: r.used or NO_WATERMARK for r in incremental})
-    copies = kept.select("row_hash", "invoicedate", "extract_id", F.coalesce(ts >= own, F.lit(False)).alias("reached"), F.explode(
-        F.filter(choices, lambda x: (x["run"] >= e) & (x["minute"] <= F.col("minute")))).alias("r"))
-    loaded = (e <= F.col("r.epoch")) | ((e < F.col("r.run")) & F.col("reached"))
-    per_line = copies.groupBy(F.col("r.run").alias("run"), "row_hash").agg(F.bool_or(ts >= F.col("r.used")).alias("staged"), F.bool_or(loaded).alias("loaded"))
-    counts = per_line.where("staged").groupBy("run").agg(F.count("*").alias("staged"), F.count_if(~F.col("loaded")).alias("inserted"))
+    own = {r.extract_id: r.used or NO_WATERMARK for r in incremental}
+    first = F.array_min("copies.extract_id")
+    pairs = kept.select("minute", "copies", first.alias("first")).select("copies", F.explode(
+        F.filter(choices, lambda x: (x["run"] >= F.col("first")) & (x["minute"] <= F.col("minute")))).alias("r"))
+    staged = _earliest(lambda e, ts: (e <= F.col("r.run")) & (ts >= F.col("r.used"))).isNotNull()
+    loaded = _earliest(lambda e, ts: (e <= F.col("r.epoch")) | ((e < F.col("r.run")) & (ts >= _wm_lookup(own, e)))).isNotNull()
+    counts = pairs.where(staged).groupBy("r.run").agg(F.count("*").alias("staged"), F.count_if(~loaded).alias("inserted"))
     found = {r["run"]: r for r in counts.collect()}
     for run in incremental:
         if run.extract_id in found:
             run.staged, run.inserted = found[run.extract_id]["staged"], found[run.extract_id]["inserted"]
 
 
-def _wm_lookup(used: dict[int, dt.datetime]) -> Column:
-    """Watermark that the incremental run of a line's delivery used."""
-    return F.element_at(_map(used), F.col("extract_id"))
+def _wm_lookup(used: dict[int, dt.datetime], extract_id: Column) -> Column:
+    """Watermark that the incremental run of a delivery used."""
+    return F.element_at(_map(used), extract_id)
 
 
 def replay_in_bulk(
@@ -178,9 +191,9 @@ def replay_in_bulk(
     started = _now()
     runs = _planned_runs(_delivery_facts(lines, period_days))
     kept_path = f"{store.root}/kept_lines-{uuid.uuid4().hex[:12]}"
-    kept = cleaning.clean_lines_by_minute(lines.where(F.col("invoicedate").isNotNull()), carry=("extract_id",)).drop("_minute")
-    (kept.withColumn("invoice_month", time_text(F.col("invoicedate"), 7)).withColumn("minute", time_text(F.col("invoicedate"), 16))
-     .write.mode("errorifexists").partitionBy("invoice_month").parquet(kept_path))
+    kept = _gathered(cleaning.clean_lines_by_minute(lines.where(F.col("invoicedate").isNotNull()), carry=("extract_id",)), dealt_by=("_minute",))
+    (kept.drop("_minute").withColumn("invoice_month", time_text(F.col("invoicedate"), 7)).withColumn("minute", time_text(F.col("invoicedate"), 16))
+     .write.mode("errorifexists").option("compression", "zstd").partitionBy("invoice_month").parquet(kept_path))
     good = [r for r in runs if not r.failed]
     if good:
         kept = spark.read.parquet(kept_path)
@@ -206,7 +219,7 @@ def replay_in_bulk(
         used = {r.extract_id: r.used or NO_WATERMARK for r in good if r.epoch == last.epoch and not r.full}
         final = _final_warehouse(kept, last.epoch, last.extract_id, used, run_of)
         path = store.warehouse(run_of[last.epoch])
-        _write_warehouse(final, path, run_id=None)
+        _write_warehouse(final, path, run_id=None, in_time_order=True)
         _write_mart(marts.daily_sales(spark.read.parquet(path)), store.mart, run_of[last.epoch])
         snapshot = lines.where(F.col("extract_id") <= last.extract_id)
         ledger_rows[len(good) - 1]["historical_hash"] = _window_hashes(snapshot, None, last.boundary, period_days)[1]
@@ -221,22 +234,16 @@ def _final_warehouse(kept: DataFrame, epoch: int, last: int, used: dict[int, dt.
     to that delivery; a later line entered at the first incremental run whose
     watermark one of its copies reached, with its earliest time at or after it.
     """
-    e, ts = F.col("extract_id"), F.col("invoicedate")
-    rows = kept.where(e <= last)
-    reaches = (e > F.lit(epoch)) & (ts >= _wm_lookup(used))
-    entry = (
-        rows.groupBy("row_hash")
-        .agg(F.min(e).alias("_first"), F.min(F.when(reaches, e)).alias("_arrival"))
-        .select("row_hash", F.when(F.col("_first") <= epoch, F.lit(epoch)).otherwise(F.col("_arrival")).alias("_entry"))
-        .where(F.col("_entry").isNotNull())
-    )
-    at_entry = F.element_at(_map(used), F.col("_entry"))
-    eligible = rows.join(entry, "row_hash").where(
-        (e <= F.col("_entry")) & ((F.col("_entry") == F.lit(epoch)) | (ts >= at_entry))
-    )
-    lines = cleaning.deduplicate_lines(eligible, extra_aggs=(F.min("_entry").alias("_entry"),))
+    first = F.array_min(F.filter("copies.extract_id", lambda e: e <= last))
+    arrival = F.array_min(F.transform(
+        F.filter("copies", lambda c: (c["extract_id"] > epoch) & (c["extract_id"] <= last) & (c["invoicedate"] >= _wm_lookup(used, c["extract_id"]))),
+        lambda c: c["extract_id"]))
+    entered = kept.withColumn("_entry", F.when(first <= epoch, F.lit(epoch).cast("bigint")).otherwise(arrival)).where(F.col("_entry").isNotNull())
+    since = F.when(F.col("_entry") != epoch, _wm_lookup(used, F.col("_entry")))
+    at_entry = entered.withColumn("_since", since).withColumn(
+        "invoicedate", _earliest(lambda e, ts: (e <= F.col("_entry")) & ((F.col("_entry") == epoch) | (ts >= F.col("_since")))))
     run_ids = _map({k: v for k, v in run_of.items()}, value_type="bigint")
-    return cleaning.round_to_warehouse(lines.withColumn("load_run", F.element_at(run_ids, F.col("_entry"))), keep=("load_run",))
+    return cleaning.round_to_warehouse(at_entry.withColumn("load_run", F.element_at(run_ids, F.col("_entry"))), keep=("load_run",))
 
 
 def _map(values: dict, value_type: str = "timestamp_ntz") -> Column:

@@ -45,10 +45,11 @@ def test_line_versions_move_every_raw_line_once(spark, sf_small, capsys):
 
 
 def test_replayed_lines_are_joined_once(spark, sf_small, capsys):
-    kept = cleaning.clean_kept_lines(read_table(spark, sf_small, "retail_lines"), carry=("extract_id",))
+    kept = replay._gathered(cleaning.clean_lines_by_minute(read_table(spark, sf_small, "retail_lines"), carry=("extract_id",)), dealt_by=("_minute",))
     final = replay._final_warehouse(kept, 1, 3, {2: replay.NO_WATERMARK, 3: replay.NO_WATERMARK}, {1: 1, 2: 2, 3: 3})
     plan = _plan(final, capsys)
-    assert plan.count("Join ") == 1 and "load_run" in final.columns
+    # Copies lie with their line, so not even one join is left, and lines move only when they are brought together.
+    assert plan.count("Join ") == 0 and plan.count("Exchange") == 1 and "load_run" in final.columns
 
 
 def test_rounding_can_keep_further_columns(spark, sf_small):
