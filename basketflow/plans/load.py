@@ -422,16 +422,18 @@ def lines_missing_after_replay(lines: DataFrame, replayed: DataFrame | None) ->
     ``replayed`` is None when no replayed run succeeded (every line is missing).
     Like the full load, a kept line without a time fails the job.
     """
-    deduped = cleaning.deduplicate_lines(
-        cleaning.clean_kept_lines(lines, carry=("extract_id",)),
-        extra_aggs=(F.min("extract_id").alias("first_extract"),),
-    )
     ts = F.col("invoicedate")
     checked = F.when(ts.isNull(), F.raise_error(F.lit("quality gate: kept line with NULL invoicedate"))).otherwise(ts)
-    full = deduped.select("row_hash", checked.alias("invoicedate"), "customerid", "first_extract")
+    # Fingerprints travel as 16 bytes instead of 32 digits, and lines without their texts.
+    found = cleaning.clean_kept_lines(lines, carry=("extract_id",)).select(
+        F.unhex("row_hash").alias("key"), checked.alias("invoicedate"), "customerid", "extract_id")
     if replayed is not None:
-        full = full.join(replayed.select("row_hash"), "row_hash", "left_anti")
-    return full.select("row_hash", "invoicedate", "customerid", "first_extract")
+        found = found.unionByName(replayed.select(F.unhex("row_hash").alias("key")), allowMissingColumns=True)
+    merged = found.repartition("key").groupBy("key").agg(
+        F.min("invoicedate").alias("invoicedate"), F.max("customerid").alias("customerid"), F.min("extract_id").alias("first_extract"),
+        F.bool_or(F.col("extract_id").isNull()).alias("replayed"),  # only replayed lines come without a delivery
+    )
+    return merged.where(~F.col("replayed")).select(F.lower(F.hex("key")).alias("row_hash"), "invoicedate", "customerid", "first_extract")
 
 
 def compaction_report(spark: SparkSession, store: LoadStore, job_name: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from basketflow.operators import cleaning, feature_history, quality
 from basketflow.plans import replay
+from basketflow.plans.load import lines_missing_after_replay
 from basketflow.sources.tables import read_table
 
 
@@ -55,3 +56,9 @@ def test_replayed_lines_are_joined_once(spark, sf_small, capsys):
 def test_rounding_can_keep_further_columns(spark, sf_small):
     lines = cleaning.clean_kept_lines(read_table(spark, sf_small, "retail_lines"), carry=("extract_id",))
     assert cleaning.round_to_warehouse(lines, keep=("extract_id",)).columns[-1] == "extract_id"
+
+
+def test_missing_lines_are_found_with_one_move(spark, sf_small, capsys):
+    lines = read_table(spark, sf_small, "retail_lines")
+    plan = _plan(lines_missing_after_replay(lines, cleaning.warehouse_lines(lines.where("extract_id < 5")).localCheckpoint()), capsys)
+    assert plan.count("Join ") == 0 and plan.count("Exchange") == 1
