@@ -19,11 +19,12 @@ import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from basketflow.functions.timecalc import time_text, ts_literal
 from basketflow.operators import cleaning, marts, quality
+from basketflow.operators.lookup import small_lookup
 from basketflow.plans.load import LEDGER_SCHEMA, LoadStore, append_ledger
 from basketflow.schemas import WAREHOUSE_COLUMNS
 from basketflow.sources.stored import StoredTables, add_entry, claim_number, marked_numbers, read_text, remove_own
@@ -76,7 +77,7 @@ class SharedWarehouse:
     def stage(self, lines: DataFrame, run_id: int) -> DataFrame:
         """Clean the raw lines of a run into its staging folder, so that they outlive any executor."""
         path = self._staging(run_id)
-        cleaning.staging_clean(lines).write.parquet(path)
+        cleaning.staging_clean(lines).write.option("compression", "zstd").parquet(path)
         return self.spark.read.parquet(path)
 
     def drop_staged(self, run_id: int) -> None:
@@ -90,17 +91,21 @@ class SharedWarehouse:
             new = self.commits(after=seen)
             seen = new[-1].number if new else seen
             met = [c for c in new if c.rows and c.days & days.keys()]
-            known = self._on_days(met, days).select("row_hash")
-            if part is None or (met and not own.join(known, "row_hash", "left_semi").isEmpty()):
+            # Few lines come in several feeds: only fingerprints move to find these, as 16 bytes instead of 32 digits.
+            key = F.unhex("row_hash").alias("key")
+            stored = own.select(key).join(self._on_days(met, days).select(key), "key", "left_semi").persist(StorageLevel.DISK_ONLY) if met else None
+            if part is None or (met and not stored.isEmpty()):
                 earlier, tries = part, tries + 1
                 part = f"{run_id}-{tries}"
-                # Without lines to compare with, the staged ones are written as they lie: in time order, few months to a task.
-                fresh = own.join(known, "row_hash", "left_anti").hint("rebalance", "invoice_month") if met else own
-                fresh.write.partitionBy("invoice_month").parquet(self._part(part))
+                # The others are written as they lie: in time order, few months to a task.
+                fresh = own.join(small_lookup(stored), F.unhex("row_hash") == F.col("key"), "left_anti") if met else own
+                fresh.write.option("compression", "zstd").partitionBy("invoice_month").parquet(self._part(part))
                 own = self._parts([part]).select(*WAREHOUSE_COLUMNS, "invoice_month")
                 days = _days(own)
                 if earlier is not None:
                     remove_own(self.spark, self._part(earlier))
+            if stored is not None:
+                stored.unpersist()
             rows = sum(days.values())
             if add_entry(self.spark, f"{self.store.root}/commits", seen + 1, json.dumps({"part": part, "rows": rows, "days": sorted(days)})):
                 return Commit(seen + 1, part, rows, frozenset(days))
